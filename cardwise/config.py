@@ -25,6 +25,8 @@ MISSING_PRODUCT_VALUES = ("", "nan", "NaN", "None")
 
 # Key spellings that mean "no key" after trimming (lists and list quality).
 BLANK_KEY_VALUES = ("", "nan", "None", "NaN")
+# Raw list values that stand for a missing key even though they clean to letters.
+NAN_KEY_VALUES = ("nan", "None", "NaN")
 
 # Minimum length of a usable list key, and the match rate below which a warning is raised.
 MIN_KEY_LENGTH = 6

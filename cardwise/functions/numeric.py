@@ -42,3 +42,24 @@ def round_money(c, scale: int = 2) -> Column:
 def money(c) -> Column:
     """Sum of money as decimal(18,2)."""
     return _col(c).cast("decimal(18,2)")
+
+
+def rate_decimal(rate) -> Column:
+    """An interchange rate as an exact decimal, so money times rate rounds exactly."""
+    return _col(rate).cast("decimal(12,8)")
+
+
+def times_rate(amount, rate, scale: int = 2) -> Column:
+    """Money times a rate, rounded half-even to ``scale`` places, as a double."""
+    product = _col(amount).cast("decimal(28,4)") * rate_decimal(rate)
+    return F.bround(product, scale).cast("double")
+
+
+def mean_money(c) -> Column:
+    """Mean of a money column over the group rows, rounded half-even to 2 dp, as a double."""
+    return round_money(F.avg(_col(c)))
+
+
+def sum_money(c) -> Column:
+    """Sum of a money column rounded to 2 dp, as a double; 0 for an empty group."""
+    return F.coalesce(round_money(F.sum(_col(c))), F.lit(0.0))

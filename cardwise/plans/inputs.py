@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +30,18 @@ def parameters(spark: SparkSession, base: str) -> DataFrame:
 def portfolio(spark: SparkSession, base: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> Portfolio:
     """Prepared accounts and institutions for the portfolio reports."""
     return prepare(account_data(spark, base), parameters(spark, base), as_of)
+
+
+def portfolio_report(report: Callable[[Portfolio], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Turn a report over prepared accounts into a query over a folder of delivered tables.
+
+    The report itself stays reachable as ``query.report`` so that a job which prepares the
+    accounts once (and stores them) can run many reports over the same input.
+    """
+
+    @functools.wraps(report)
+    def query(spark: SparkSession, base: str) -> DataFrame:
+        return report(portfolio(spark, base))
+
+    query.report = report
+    return query
