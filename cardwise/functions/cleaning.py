@@ -15,9 +15,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters removed from both ends of delivered text.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip(c) -> Column:
     """Remove leading and trailing white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c) -> Column:

@@ -119,6 +119,10 @@ def parsed_activity(dump_activity: DataFrame, current_files: DataFrame) -> DataF
     Keeps ``swipes_present`` and ``spend_present`` (raw cell not null) for window detection.
     """
     act = dump_activity.join(current_files.select("file_id"), "file_id", "left_semi")
+    # Hash the raw cells on the account key first: parsing then runs in every shuffle
+    # partition (not in as many tasks as the input has row groups), and the per-account
+    # aggregation that follows needs exactly this partitioning, so it adds no exchange.
+    act = act.repartition("file_id", "line_no")
     return act.select(
         "file_id",
         "line_no",
