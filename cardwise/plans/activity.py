@@ -403,3 +403,24 @@ def product_performance(pf: Portfolio) -> DataFrame:
         "avg_balance",
     )
     return with_total_row(g, "prod_code")
+
+
+# Queries of this module, by function name.
+QUERIES = (
+    "activity_summary",
+    "activity_by_source",
+    "activity_by_balance",
+    "activity_by_branch",
+    "monthly_trends",
+    "activity_dm_vs_ref",
+    "monthly_interchange",
+    "business_vs_personal",
+    "activation_funnel",
+    "revenue_impact",
+    "revenue_by_branch",
+    "revenue_by_source",
+    "dormant_high_balance",
+    "days_to_first_use",
+    "branch_performance_index",
+    "product_performance",
+)

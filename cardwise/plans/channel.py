@@ -179,3 +179,16 @@ def channel_monthly_trends(pf: Portfolio) -> DataFrame:
     return monthly_totals(rows, ["channel"]).select(
         *KEYS, "month", "total_swipes", "total_spend", "active_accounts"
     )
+
+
+# Queries of this module, by function name.
+QUERIES = (
+    "channel_overview",
+    "channel_by_branch",
+    "channel_by_debit",
+    "channel_by_product",
+    "channel_by_year",
+    "channel_activity",
+    "channel_activity_by_branch",
+    "channel_monthly_trends",
+)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise import config
@@ -10,7 +10,7 @@ from cardwise.functions.numeric import pct, ratio
 from cardwise.operators import milestones as M
 from cardwise.operators.populations import Portfolio
 from cardwise.operators.summaries import CLIENT, share, with_total_row
-from cardwise.plans.inputs import portfolio
+from cardwise.plans.inputs import portfolio_report
 
 KS = [name.lower() for name, _ in config.MILESTONES]
 
@@ -31,7 +31,9 @@ def _cohort_groups(pf: Portfolio, with_amounts: bool) -> DataFrame:
     return _cohort(pf).groupBy(CLIENT, "open_month").agg(*aggs)
 
 
-def cohort_activation_report(pf: Portfolio) -> DataFrame:
+@portfolio_report
+def cohort_activation(pf: Portfolio) -> DataFrame:
+    """Activation of each opening-month cohort at months 1, 3, 6 and 12 after opening."""
     g = _cohort_groups(pf, with_amounts=False)
     cols = [CLIENT, "open_month", "cohort_size", ratio(F.col("bal_sum"), F.col("cohort_size")).alias("avg_bal")]
     for k in KS:
@@ -43,12 +45,11 @@ def cohort_activation_report(pf: Portfolio) -> DataFrame:
     return g.select(*cols)
 
 
-def cohort_activation(spark: SparkSession, base: str) -> DataFrame:
-    """Activation of each opening-month cohort at months 1, 3, 6 and 12 after opening."""
-    return cohort_activation_report(portfolio(spark, base))
 
 
-def cohort_milestones_report(pf: Portfolio) -> DataFrame:
+@portfolio_report
+def cohort_milestones(pf: Portfolio) -> DataFrame:
+    """Cohort activation plus mean swipes and spend at each milestone."""
     g = _cohort_groups(pf, with_amounts=True)
     cols = [CLIENT, "open_month", "cohort_size"]
     for k in KS:
@@ -63,12 +64,11 @@ def cohort_milestones_report(pf: Portfolio) -> DataFrame:
     return g.select(*cols)
 
 
-def cohort_milestones(spark: SparkSession, base: str) -> DataFrame:
-    """Cohort activation plus mean swipes and spend at each milestone."""
-    return cohort_milestones_report(portfolio(spark, base))
 
 
-def cohort_heatmap_report(pf: Portfolio) -> DataFrame:
+@portfolio_report
+def cohort_heatmap(pf: Portfolio) -> DataFrame:
+    """Swipes of each opening-month cohort in each window month."""
     rows = pf.accounts.filter(F.col("p_cohort")).select(
         CLIENT, "open_month", "activity", F.explode("window").alias("month")
     )
@@ -81,12 +81,11 @@ def cohort_heatmap_report(pf: Portfolio) -> DataFrame:
     )
 
 
-def cohort_heatmap(spark: SparkSession, base: str) -> DataFrame:
-    """Swipes of each opening-month cohort in each window month."""
-    return cohort_heatmap_report(portfolio(spark, base))
 
 
-def activation_summary_report(pf: Portfolio) -> DataFrame:
+@portfolio_report
+def activation_summary(pf: Portfolio) -> DataFrame:
+    """Overall activation rate of the cohort population at each milestone."""
     aggs = []
     for k in KS:
         aggs += [
@@ -99,12 +98,11 @@ def activation_summary_report(pf: Portfolio) -> DataFrame:
     return long.withColumn("rate", pct(F.col("active"), F.col("eligible"), zero_if_undefined=False))
 
 
-def activation_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Overall activation rate of the cohort population at each milestone."""
-    return activation_summary_report(portfolio(spark, base))
 
 
-def growth_patterns_report(pf: Portfolio) -> DataFrame:
+@portfolio_report
+def growth_patterns(pf: Portfolio) -> DataFrame:
+    """Per cohort, milestone swipe totals and growth between milestones."""
     g = _cohort_groups(pf, with_amounts=True)
     sw = {k: F.when(F.col(f"o_{k}"), F.col(f"s_{k}")).cast("bigint") for k in KS}
 
@@ -123,12 +121,11 @@ def growth_patterns_report(pf: Portfolio) -> DataFrame:
     )
 
 
-def growth_patterns(spark: SparkSession, base: str) -> DataFrame:
-    """Per cohort, milestone swipe totals and growth between milestones."""
-    return growth_patterns_report(portfolio(spark, base))
 
 
-def activation_personas_report(pf: Portfolio) -> DataFrame:
+@portfolio_report
+def activation_personas(pf: Portfolio) -> DataFrame:
+    """Cohort accounts sorted into four activation personas with counts and swipe totals."""
     p = M.persona_accounts(pf.accounts)
     g = p.groupBy(CLIENT, "persona").agg(
         F.count(F.lit(1)).cast("bigint").alias("account_count"),
@@ -138,12 +135,11 @@ def activation_personas_report(pf: Portfolio) -> DataFrame:
     return g.withColumn("pct", share("account_count"))
 
 
-def activation_personas(spark: SparkSession, base: str) -> DataFrame:
-    """Cohort accounts sorted into four activation personas with counts and swipe totals."""
-    return activation_personas_report(pf=portfolio(spark, base))
 
 
-def branch_activation_report(pf: Portfolio) -> DataFrame:
+@portfolio_report
+def branch_activation(pf: Portfolio) -> DataFrame:
+    """Cohort accounts by branch with whole-window activation."""
     g = (
         pf.accounts.filter(F.col("p_cohort"))
         .groupBy(CLIENT, "branch")
@@ -156,6 +152,15 @@ def branch_activation_report(pf: Portfolio) -> DataFrame:
     return with_total_row(g, "branch", rules={"activation_rate": "sum"})
 
 
-def branch_activation(spark: SparkSession, base: str) -> DataFrame:
-    """Cohort accounts by branch with whole-window activation."""
-    return branch_activation_report(portfolio(spark, base))
+
+
+# Queries of this module, by function name.
+QUERIES = (
+    "cohort_activation",
+    "cohort_heatmap",
+    "cohort_milestones",
+    "activation_summary",
+    "growth_patterns",
+    "activation_personas",
+    "branch_activation",
+)

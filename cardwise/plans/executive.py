@@ -142,3 +142,10 @@ def executive_summary(pf: Portfolio) -> DataFrame:
         grade("penetration", F.col("penetration")).alias("penetration_grade"),
         grade("active", F.coalesce(F.col("active_rate"), F.lit(0.0))).alias("active_grade"),
     )
+
+
+# Queries of this module, by function name.
+QUERIES = (
+    "executive_summary",
+    "kpi_grades",
+)

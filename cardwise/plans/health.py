@@ -164,3 +164,16 @@ def spend_concentration(pf: Portfolio) -> DataFrame:
         pct(F.col("top_s"), F.col("s")).alias("spend_share"),
     )
 
+
+
+# Queries of this module, by function name.
+QUERIES = (
+    "engagement_decay",
+    "net_portfolio_growth",
+    "spend_concentration",
+    "closure_by_source",
+    "closure_by_branch",
+    "closure_by_account_age",
+    "net_growth_by_source",
+    "closure_rate_trend",
+)

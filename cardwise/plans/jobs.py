@@ -1 +1,270 @@
+"""Whole jobs: account load, monthly attribution, referral scoring, report pack and preview.
 
+Jobs write every finished step as a table (Parquet, partitioned by institution where rows
+are per institution) under their output folder, so a rerun after a lost executor or a stop
+finds the written steps, and partitioned overwrites replace only what the run recomputed.
+Reports of the pack run over the prepared accounts checkpointed once, not recomputed per
+report.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cardwise.operators import accounts as AC
+from cardwise.operators import attribution as A
+from cardwise.operators import populations as P
+from cardwise.operators import referrals as R
+from cardwise.operators.populations import Portfolio
+from cardwise.plans import activity, channel, cohort, executive, health, persona, summary
+from cardwise.plans.attribution import attribution
+from cardwise.plans.inputs import account_data, parameters
+from cardwise.sources import catalog as cat
+from cardwise.sources import storage
+from cardwise.sources.tables import Tables
+
+PREVIEW_ROWS = 12
+
+
+def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet (replacing only the partitions it holds) and read it back."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def load_accounts_store(spark: SparkSession, base: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Clean the current dumps and write the account table, partitioned by institution.
+
+    Files missing a required column are written to ``skipped_files`` and left out. Returns
+    the stored account table and the stored per-file window months.
+    """
+    storage.dynamic_overwrite(spark)
+    t = Tables(spark, base)
+    current = cat.current_dump_files(cat.delivery_catalog(t.deliveries))
+    skipped = AC.missing_required_columns(AC.current_rows(t.dump_rows, current))
+    _write(skipped, os.path.join(out, "skipped_files"))
+    data = account_data(spark, base)
+    accounts = _write(data.accounts, os.path.join(out, "accounts"), ("client_id",))
+    windows = _write(data.file_windows, os.path.join(out, "file_windows"), ("client_id",))
+    return accounts, windows
+
+
+def account_load_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Load, clean and store every institution's current dump; return its populations."""
+    out = storage.job_dir(spark, "account_load", out)
+    accounts, windows = load_accounts_store(spark, base, out)
+    pf = P.prepare(AC.AccountData(accounts, windows), parameters(spark, base))
+    return _write(P.populations(pf.accounts), os.path.join(out, "populations"))
+
+
+def append_monthly_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Monthly attribution job over every institution.
+
+    Writes the delivery catalogue, the merged lists (per institution and month), the merge
+    history (only the months this run changed), the annotated dumps (per institution and dump
+    month), the output checks and the match statistics (JSON per institution). Returns the
+    statistics of the institutions whose latest dump passes the dump check.
+    """
+    out = storage.job_dir(spark, "append_monthly", out)
+    storage.dynamic_overwrite(spark)
+    a = attribution(spark, base)
+    _write(a.catalog, os.path.join(out, "catalog"))
+    merged = _write(a.merged, os.path.join(out, "merged_lists"), ("client_id", "month"))
+
+    summary_rows = A.merge_summary(a.list_files, a.keys, a.merged)
+    history_path = os.path.join(out, "merge_history")
+    stored = (
+        spark.read.parquet(history_path)
+        if os.path.exists(history_path)
+        else Tables(spark, base).merge_history.select(*A.HISTORY_COLUMNS)
+    )
+    changed_months = summary_rows.select("month").distinct()
+    upserted = A.upsert_history(stored, summary_rows).join(changed_months, "month", "left_semi")
+    upserted = upserted.checkpoint()
+    if not os.path.exists(history_path):
+        stored.write.mode("overwrite").partitionBy("month").parquet(history_path)
+    upserted.write.mode("overwrite").partitionBy("month").parquet(history_path)
+
+    latest = cat.latest_dump_file(a.catalog).filter(F.col("client_id").isNotNull())
+    passing = latest.join(a.dump_checks.filter(F.col("status") != "error").select("file_id"), "file_id", "left_semi")
+    months = cat.latest_dump_file(a.catalog).select("client_id", "dump_month")
+    annotated = a.annotated.join(months, "client_id", "left").withColumn(
+        "dump_month", F.coalesce("dump_month", F.lit("unknown"))
+    )
+    annotated = _write(annotated, os.path.join(out, "annotated_dumps"), ("client_id", "dump_month"))
+    _write(A.output_validation(annotated), os.path.join(out, "output_checks"))
+    stats = A.match_statistics(annotated, merged.join(
+        A.newest_list_month(merged).withColumnRenamed("list_month", "month"), ["client_id", "month"], "left_semi"
+    ).select("client_id", "acct_hash", "source"))
+    stats = stats.join(passing.select("client_id"), "client_id", "left_semi")
+    stats.write.mode("overwrite").partitionBy("client_id").json(os.path.join(out, "match_statistics"))
+    return _write(stats, os.path.join(out, "match_statistics_table"))
+
+
+def referral_scoring_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Clean the referral log, score referrers and staff, write score tables and leader lists.
+
+    Returns the stored referrer scores.
+    """
+    out = storage.job_dir(spark, "referral_scoring", out)
+    storage.dynamic_overwrite(spark)
+    cleaned = _write(R.clean_referrals(Tables(spark, base).referrals), os.path.join(out, "referrals_clean"), ("client_id",))
+    rows = R.with_referrer(cleaned)
+    gaps = _write(R.referral_gaps(rows), os.path.join(out, "referral_bursts"), ("client_id",))
+    scores = _write(R.referrer_scores(rows, gaps), os.path.join(out, "referrer_scores"), ("client_id",))
+    staff = _write(R.staff_multiplier(rows, scores), os.path.join(out, "staff_multiplier"), ("client_id",))
+    _write(R.household_network(rows), os.path.join(out, "household_network"), ("client_id",))
+    _write(R.top_by_score(scores, "referrer", "influence_score", 25), os.path.join(out, "top_referrers"))
+    _write(R.top_by_score(staff, "staff", "multiplier_score", 15), os.path.join(out, "top_staff"))
+    _write(scores.filter(F.col("bursts") > 2), os.path.join(out, "emerging_referrers"))
+    return scores
+
+
+# Reports of the pack: name -> report over prepared accounts, with the label column its
+# preview keeps Total rows by (None when the report has no Total row).
+PACK = {
+    "total_ics": (summary.total_ics, "category"),
+    "open_ics": (summary.open_ics, "category"),
+    "open_by_product": (summary.open_by_product, "prod_code"),
+    "open_by_debit": (summary.open_by_debit, "debit"),
+    "debit_by_product": (summary.debit_by_product, "prod_code"),
+    "debit_by_branch": (summary.debit_by_branch, "branch"),
+    "penetration_by_branch": (summary.penetration_by_branch, "branch"),
+    "ics_by_source": (summary.ics_by_source, "source"),
+    "source_by_status": (summary.source_by_status, "source"),
+    "source_by_product": (summary.source_by_product, "source"),
+    "source_by_branch": (summary.source_by_branch, "source"),
+    "open_by_account_type": (summary.open_by_account_type, "account_type"),
+    "source_by_year": (summary.source_by_year, "source"),
+    "source_acquisition_mix": (summary.source_acquisition_mix, "source"),
+    "age_distribution": (summary.age_distribution, None),
+    "closures_by_month": (summary.closures_by_month, "close_month"),
+    "open_vs_closed": (summary.open_vs_closed, None),
+    "balance_tiers": (summary.balance_tiers, None),
+    "ics_status_balance": (summary.ics_status_balance, "stat_code"),
+    "age_vs_balance": (summary.age_vs_balance, None),
+    "balance_tier_activity": (summary.balance_tier_activity, None),
+    "balance_trajectory": (summary.balance_trajectory, "branch"),
+    "channel_overview": (channel.channel_overview, None),
+    "channel_by_branch": (channel.channel_by_branch, "branch"),
+    "channel_by_debit": (channel.channel_by_debit, "debit"),
+    "channel_by_product": (channel.channel_by_product, "prod_code"),
+    "channel_by_year": (channel.channel_by_year, "open_year"),
+    "channel_activity": (channel.channel_activity, None),
+    "channel_activity_by_branch": (channel.channel_activity_by_branch, "branch"),
+    "channel_monthly_trends": (channel.channel_monthly_trends, None),
+    "activity_summary": (activity.activity_summary, None),
+    "activity_by_source": (activity.activity_by_source, "source"),
+    "activity_by_balance": (activity.activity_by_balance, None),
+    "activity_by_branch": (activity.activity_by_branch, "branch"),
+    "monthly_trends": (activity.monthly_trends, None),
+    "activity_dm_vs_ref": (activity.activity_dm_vs_ref, None),
+    "monthly_interchange": (activity.monthly_interchange, None),
+    "business_vs_personal": (activity.business_vs_personal, None),
+    "activation_funnel": (activity.activation_funnel, None),
+    "revenue_impact": (activity.revenue_impact, None),
+    "revenue_by_branch": (activity.revenue_by_branch, "branch"),
+    "revenue_by_source": (activity.revenue_by_source, "source"),
+    "dormant_high_balance": (activity.dormant_high_balance, None),
+    "days_to_first_use": (activity.days_to_first_use, None),
+    "branch_performance_index": (activity.branch_performance_index, None),
+    "product_performance": (activity.product_performance, "prod_code"),
+    "cohort_activation": (cohort.cohort_activation, None),
+    "cohort_heatmap": (cohort.cohort_heatmap, None),
+    "cohort_milestones": (cohort.cohort_milestones, None),
+    "activation_summary": (cohort.activation_summary, None),
+    "growth_patterns": (cohort.growth_patterns, None),
+    "activation_personas": (cohort.activation_personas, None),
+    "branch_activation": (cohort.branch_activation, "branch"),
+    "persona_overview": (persona.persona_overview, None),
+    "persona_contribution": (persona.persona_contribution, None),
+    "persona_by_branch": (persona.persona_by_branch, "branch"),
+    "persona_by_source": (persona.persona_by_source, "source"),
+    "persona_by_balance": (persona.persona_by_balance, "balance_tier"),
+    "persona_revenue": (persona.persona_revenue, None),
+    "persona_velocity": (persona.persona_velocity, None),
+    "persona_cohort_trend": (persona.persona_cohort_trend, None),
+    "executive_summary": (executive.executive_summary, None),
+    "kpi_grades": (executive.kpi_grades, None),
+    "engagement_decay": (health.engagement_decay, None),
+    "net_portfolio_growth": (health.net_portfolio_growth, None),
+    "spend_concentration": (health.spend_concentration, None),
+    "closure_by_source": (health.closure_by_source, "source"),
+    "closure_by_branch": (health.closure_by_branch, "branch"),
+    "closure_by_account_age": (health.closure_by_account_age, None),
+    "net_growth_by_source": (health.net_growth_by_source, "source"),
+    "closure_rate_trend": (health.closure_rate_trend, None),
+}
+
+
+def prepared_portfolio(spark: SparkSession, base: str) -> Portfolio:
+    """Prepared accounts checkpointed once (reliably, in the shared folder) for many reports."""
+    storage.shared_dir(spark)
+    pf = P.prepare(account_data(spark, base), parameters(spark, base))
+    return Portfolio(pf.accounts.checkpoint(), pf.clients.checkpoint())
+
+
+def report_pack(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run every portfolio report for every institution; store each non-empty one.
+
+    Each report becomes its own Parquet dataset ``<out>/<report>`` partitioned by
+    institution. Returns one row per report: name, rows and whether it was stored.
+    """
+    out = storage.job_dir(spark, "report_pack", out)
+    storage.dynamic_overwrite(spark)
+    pf = prepared_portfolio(spark, base)
+    results = []
+    for name, (query, _) in PACK.items():
+        df = query.report(pf).checkpoint()
+        rows = df.count()
+        if rows:
+            df.write.mode("overwrite").partitionBy("client_id").parquet(os.path.join(out, name))
+        results.append((name, rows, rows > 0))
+    return spark.createDataFrame(results, "report string, rows bigint, stored boolean")
+
+
+def preview(report: DataFrame, label: str | None, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """At most ``rows`` rows of a report per institution, plus all of its Total rows.
+
+    Rows are taken in the order of the report's first measure, largest first (ties by the
+    remaining columns), so the preview shows the biggest groups.
+    """
+    keys = ["client_id"]
+    measures = [f.name for f in report.schema.fields if f.name not in keys and f.dataType.typeName() in ("long", "double", "integer", "decimal")]
+    is_total = F.col(label).isin("Total", "Total Open") if label else F.lit(False)
+    order = [F.col(measures[0]).desc_nulls_last()] if measures else []
+    order += [F.col(c).asc_nulls_last() for c in report.columns if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    ranked = report.withColumn("_total", is_total).withColumn(
+        "_n", F.row_number().over(w.partitionBy(*keys, "_total"))
+    )
+    return ranked.filter(F.col("_total") | (F.col("_n") <= rows)).drop("_total", "_n")
+
+
+def report_preview(spark: SparkSession, base: str) -> DataFrame:
+    """Previews of every report: ``report, client_id, row`` (the row as JSON text)."""
+    pf = prepared_portfolio(spark, base)
+    parts = []
+    for name, (query, label) in PACK.items():
+        p = preview(query.report(pf), label)
+        others = [c for c in p.columns if c != "client_id"]
+        parts.append(p.select(F.lit(name).alias("report"), "client_id", F.to_json(F.struct(*others)).alias("row")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+QUERIES = (
+    "account_load_run",
+    "append_monthly_run",
+    "referral_scoring_run",
+    "report_pack",
+    "report_preview",
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwise.operators import accounts as A
 from cardwise.operators import populations as P
-from cardwise.plans.inputs import account_data, parameters, portfolio
+from cardwise.plans.inputs import loaded_accounts, parameters, portfolio
 from cardwise.sources.catalog import delivery_catalog as _catalog
 from cardwise.sources.tables import Tables
 
@@ -18,7 +18,7 @@ def delivery_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_accounts(spark: SparkSession, base: str) -> DataFrame:
     """One typed, cleaned, labelled row per line of each institution's current dump."""
-    return A.clean_accounts_view(account_data(spark, base).accounts)
+    return A.clean_accounts_view(loaded_accounts(spark, base).accounts)
 
 
 def client_parameters(spark: SparkSession, base: str) -> DataFrame:
@@ -33,4 +33,14 @@ def populations(spark: SparkSession, base: str) -> DataFrame:
 
 def window_activity_long(spark: SparkSession, base: str) -> DataFrame:
     """Monthly swipes and spend per account and window month of its file."""
-    return A.window_activity_long(account_data(spark, base).accounts)
+    return A.window_activity_long(loaded_accounts(spark, base).accounts)
+
+
+# Queries of this module, by function name.
+QUERIES = (
+    "delivery_catalog",
+    "clean_accounts",
+    "client_parameters",
+    "populations",
+    "window_activity_long",
+)

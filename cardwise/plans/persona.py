@@ -205,3 +205,16 @@ def persona_cohort_trend(pf: Portfolio) -> DataFrame:
     return g.select(
         CLIENT, "open_month", "total", *[pct(F.col(s), F.col("total")).alias(f"{s}_pct") for s in SHORT.values()]
     )
+
+
+# Queries of this module, by function name.
+QUERIES = (
+    "persona_overview",
+    "persona_contribution",
+    "persona_by_branch",
+    "persona_by_source",
+    "persona_by_balance",
+    "persona_revenue",
+    "persona_velocity",
+    "persona_cohort_trend",
+)

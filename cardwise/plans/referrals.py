@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from cardwise import config
 from cardwise.operators import referrals as R
+from cardwise.sources import storage
 from cardwise.sources.tables import Tables
 
 
 def _rows(spark: SparkSession, base: str) -> DataFrame:
-    return R.with_referrer(R.clean_referrals(Tables(spark, base).referrals))
+    """Cleaned referrals that name a referrer, stored once per session."""
+    return storage.remember(
+        spark, ("referrals", base), lambda: storage.stash(R.with_referrer(R.clean_referrals(Tables(spark, base).referrals)), "referrals")
+    )
 
 
 def referral_cleaning(spark: SparkSession, base: str) -> DataFrame:
@@ -25,8 +29,13 @@ def referral_bursts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scores(spark: SparkSession, base: str) -> DataFrame:
-    rows = _rows(spark, base)
-    return R.referrer_scores(rows, R.referral_gaps(rows))
+    """Referrer scores, stored once per session."""
+
+    def build() -> DataFrame:
+        rows = _rows(spark, base)
+        return storage.stash(R.referrer_scores(rows, R.referral_gaps(rows)), "referrer_scores")
+
+    return storage.remember(spark, ("referrer_scores", base), build)
 
 
 def referrer_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -36,8 +45,7 @@ def referrer_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def staff_multiplier(spark: SparkSession, base: str) -> DataFrame:
     """Referrals processed, distinct referrers and multiplier score of every staff member."""
-    rows = _rows(spark, base)
-    return R.staff_multiplier(rows, R.referrer_scores(rows, R.referral_gaps(rows)))
+    return R.staff_multiplier(_rows(spark, base), scores(spark, base))
 
 
 def household_network(spark: SparkSession, base: str) -> DataFrame:
@@ -59,3 +67,16 @@ def emerging_referrers(spark: SparkSession, base: str) -> DataFrame:
 def top_staff(spark: SparkSession, base: str) -> DataFrame:
     """The staff members with the highest multiplier score per institution."""
     return R.top_by_score(staff_multiplier(spark, base), "staff", "multiplier_score", config.TOP_STAFF)
+
+
+# Queries of this module, by function name.
+QUERIES = (
+    "referral_cleaning",
+    "referral_bursts",
+    "referrer_scores",
+    "staff_multiplier",
+    "household_network",
+    "top_referrers",
+    "emerging_referrers",
+    "top_staff",
+)

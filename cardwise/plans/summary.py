@@ -330,3 +330,31 @@ def balance_trajectory(pf: Portfolio) -> DataFrame:
         "change_amount",
         round_money(change_pct).alias("change_pct"),
     )
+
+
+# Queries of this module, by function name.
+QUERIES = (
+    "total_ics",
+    "open_ics",
+    "ics_by_status",
+    "open_by_product",
+    "open_by_debit",
+    "debit_by_product",
+    "debit_by_branch",
+    "penetration_by_branch",
+    "ics_by_source",
+    "source_by_status",
+    "source_by_product",
+    "source_by_branch",
+    "open_by_account_type",
+    "source_by_year",
+    "source_acquisition_mix",
+    "age_distribution",
+    "closures_by_month",
+    "open_vs_closed",
+    "balance_tiers",
+    "ics_status_balance",
+    "age_vs_balance",
+    "balance_tier_activity",
+    "balance_trajectory",
+)
