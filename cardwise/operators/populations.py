@@ -159,3 +159,23 @@ def populations(prepared: DataFrame) -> DataFrame:
         F.max("n_window").cast("bigint").alias("window_months"),
         F.max("window_start").alias("window_start"),
     )
+
+
+def in_ics() -> Column:
+    """Row belongs to ICS (programme accounts)."""
+    return F.col("p_ics")
+
+
+def in_open() -> Column:
+    """Row belongs to OPEN (programme accounts with an open status)."""
+    return F.col("p_open")
+
+
+def in_debit() -> Column:
+    """Row belongs to DEBIT (open programme accounts with a debit card)."""
+    return F.col("p_debit")
+
+
+def in_closed() -> Column:
+    """Row belongs to CLOSED (programme accounts with a closed status)."""
+    return F.col("p_closed")

@@ -16,13 +16,10 @@ from cardwise import config
 from cardwise.functions import bins
 from cardwise.functions.numeric import mean_money, pct, ratio, round_money, sum_money, times_rate
 from cardwise.operators import milestones as M
-from cardwise.operators.populations import Portfolio
+from cardwise.operators.populations import Portfolio, in_debit, in_ics, in_open
 from cardwise.operators.summaries import CLIENT, metric_table, side_by_side, with_total_row
 from cardwise.plans.inputs import portfolio_report
 
-DEBIT = F.col("p_debit")
-OPEN = F.col("p_open")
-ICS = F.col("p_ics")
 
 KPI_NAMES = (
     "accounts",
@@ -99,7 +96,7 @@ def kpi_sides(rows: DataFrame, sides: Sequence[tuple[str, Column]]) -> DataFrame
 @portfolio_report
 def activity_summary(pf: Portfolio) -> DataFrame:
     """Twelve card-activity figures of the debit population."""
-    return activity_kpis(pf.accounts.filter(DEBIT))
+    return activity_kpis(pf.accounts.filter(in_debit()))
 
 
 def _activity_by(rows: DataFrame, key: str, rate_name: str) -> DataFrame:
@@ -124,19 +121,19 @@ def _activity_by(rows: DataFrame, key: str, rate_name: str) -> DataFrame:
 @portfolio_report
 def activity_by_source(pf: Portfolio) -> DataFrame:
     """Open programme accounts by source with activation and mean activity."""
-    return _activity_by(pf.accounts.filter(OPEN), "source", "activation_rate")
+    return _activity_by(pf.accounts.filter(in_open()), "source", "activation_rate")
 
 
 @portfolio_report
 def activity_by_branch(pf: Portfolio) -> DataFrame:
     """Debit accounts by branch with activation and mean activity."""
-    return _activity_by(pf.accounts.filter(DEBIT), "branch", "activation_pct")
+    return _activity_by(pf.accounts.filter(in_debit()), "branch", "activation_pct")
 
 
 @portfolio_report
 def activity_by_balance(pf: Portfolio) -> DataFrame:
     """Debit accounts by balance tier with activation and mean swipes."""
-    rows = pf.accounts.filter(DEBIT).withColumn("balance_tier", bins.balance_tier("curr_bal"))
+    rows = pf.accounts.filter(in_debit()).withColumn("balance_tier", bins.balance_tier("curr_bal"))
     g = rows.filter(F.col("balance_tier").isNotNull()).groupBy(CLIENT, "balance_tier").agg(
         F.count(F.lit(1)).cast("bigint").alias("count"),
         F.count_if("active").cast("bigint").alias("active_count"),
@@ -174,27 +171,27 @@ def monthly_totals(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 @portfolio_report
 def monthly_trends(pf: Portfolio) -> DataFrame:
     """Monthly swipes, spend and active accounts of the debit population."""
-    return monthly_totals(pf.accounts.filter(DEBIT)).select(CLIENT, "month", "total_swipes", "total_spend", "active_accounts")
+    return monthly_totals(pf.accounts.filter(in_debit())).select(CLIENT, "month", "total_swipes", "total_spend", "active_accounts")
 
 
 @portfolio_report
 def activity_dm_vs_ref(pf: Portfolio) -> DataFrame:
     """Activity figures of direct-mail and referral debit accounts side by side."""
     src = F.col("source")
-    return kpi_sides(pf.accounts.filter(DEBIT), [("dm", src == "DM"), ("referral", src == "REF")])
+    return kpi_sides(pf.accounts.filter(in_debit()), [("dm", src == "DM"), ("referral", src == "REF")])
 
 
 @portfolio_report
 def business_vs_personal(pf: Portfolio) -> DataFrame:
     """Activity figures of business and personal debit accounts side by side."""
     b = F.col("is_business")
-    return kpi_sides(pf.accounts.filter(DEBIT), [("business", b), ("personal", ~b)])
+    return kpi_sides(pf.accounts.filter(in_debit()), [("business", b), ("personal", ~b)])
 
 
 @portfolio_report
 def monthly_interchange(pf: Portfolio) -> DataFrame:
     """Monthly debit spend, swipes and estimated interchange revenue."""
-    m = monthly_totals(pf.accounts.filter(DEBIT))
+    m = monthly_totals(pf.accounts.filter(in_debit()))
     return m.select(
         CLIENT, "month", "total_spend", "total_swipes", times_rate(F.col("total_spend"), F.col("interchange_rate")).alias("est_interchange")
     )
@@ -207,10 +204,10 @@ def monthly_interchange(pf: Portfolio) -> DataFrame:
 def activation_funnel(pf: Portfolio) -> DataFrame:
     """Programme accounts through open, debit-carrying and active stages."""
     g = pf.accounts.groupBy(CLIENT).agg(
-        F.count_if(ICS).alias("s0"),
-        F.count_if(OPEN).alias("s1"),
-        F.count_if(DEBIT).alias("s2"),
-        F.count_if(DEBIT & F.col("active")).alias("s3"),
+        F.count_if(in_ics()).alias("s0"),
+        F.count_if(in_open()).alias("s1"),
+        F.count_if(in_debit()).alias("s2"),
+        F.count_if(in_debit() & F.col("active")).alias("s3"),
     )
     names = ["ICS Accounts", "Stat Code O", "With Debit Card", "Active in L12M"]
     parts = []
@@ -240,7 +237,7 @@ def _revenue_sums(rows: DataFrame, keys: Sequence[str] = (CLIENT,)) -> DataFrame
 @portfolio_report
 def revenue_impact(pf: Portfolio) -> DataFrame:
     """Interchange earned by debit accounts and revenue at risk from inactive cards."""
-    g = _revenue_sums(pf.accounts.filter(DEBIT))
+    g = _revenue_sums(pf.accounts.filter(in_debit()))
     n, a, rate = F.col("n"), F.col("a"), F.col("rate")
     sp = F.coalesce(F.col("sp"), F.lit(0).cast("decimal(28,2)"))
     asp = F.coalesce(F.col("asp"), F.lit(0).cast("decimal(28,2)"))
@@ -278,20 +275,20 @@ def _revenue_by(rows: DataFrame, key: str) -> DataFrame:
 @portfolio_report
 def revenue_by_branch(pf: Portfolio) -> DataFrame:
     """Debit spend and estimated interchange by branch."""
-    return _revenue_by(pf.accounts.filter(DEBIT), "branch")
+    return _revenue_by(pf.accounts.filter(in_debit()), "branch")
 
 
 @portfolio_report
 def revenue_by_source(pf: Portfolio) -> DataFrame:
     """Debit spend and estimated interchange by acquisition source."""
-    return _revenue_by(pf.accounts.filter(DEBIT), "source")
+    return _revenue_by(pf.accounts.filter(in_debit()), "source")
 
 
 @portfolio_report
 def dormant_high_balance(pf: Portfolio) -> DataFrame:
     """Inactive debit accounts holding at least the dormant balance, and their potential."""
     dormant = ~F.col("active") & (F.col("curr_bal") >= config.DORMANT_BALANCE)
-    g = pf.accounts.filter(DEBIT).groupBy(CLIENT).agg(
+    g = pf.accounts.filter(in_debit()).groupBy(CLIENT).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(~F.col("active")).alias("i"),
         F.count_if(dormant).alias("d"),
@@ -332,7 +329,7 @@ def first_use_month() -> Column:
 @portfolio_report
 def days_to_first_use(pf: Portfolio) -> DataFrame:
     """Debit accounts by days from opening to the first window month with swipes."""
-    rows = pf.accounts.filter(DEBIT & (F.col("n_window") > 0))
+    rows = pf.accounts.filter(in_debit() & (F.col("n_window") > 0))
     days = F.greatest(F.datediff(first_use_month(), F.col("date_opened")), F.lit(0))
     bucket = F.coalesce(bins.first_use_bucket(days), F.lit(config.NEVER_USED))
     g = rows.groupBy(CLIENT).agg(
@@ -350,7 +347,7 @@ def days_to_first_use(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def branch_performance_index(pf: Portfolio) -> DataFrame:
     """Debit branches indexed against the institution on activation, swipes, spend and balance."""
-    rows = pf.accounts.filter(DEBIT)
+    rows = pf.accounts.filter(in_debit())
     sums = [
         F.count_if("active").alias("act"),
         F.sum("total_swipes").alias("sw"),
@@ -385,7 +382,7 @@ def branch_performance_index(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def product_performance(pf: Portfolio) -> DataFrame:
     """Debit accounts by product with activation, mean activity and balance."""
-    g = pf.accounts.filter(DEBIT).groupBy(CLIENT, "prod_code").agg(
+    g = pf.accounts.filter(in_debit()).groupBy(CLIENT, "prod_code").agg(
         F.count(F.lit(1)).cast("bigint").alias("accounts"),
         F.count_if("active").cast("bigint").alias("active_count"),
         F.sum("total_swipes").alias("sw"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.numeric import mean_money, pct, ratio, round_money
-from cardwise.operators.populations import Portfolio
+from cardwise.operators.populations import Portfolio, in_debit, in_ics, in_open
 from cardwise.operators.summaries import CLIENT, share, with_total_row
 from cardwise.plans.activity import kpi_aggs, kpi_values, monthly_totals
 from cardwise.plans.inputs import portfolio_report
@@ -18,9 +18,6 @@ from cardwise.plans.summary import open_year
 
 CHANNELS = ("DM", "REF")
 KEYS = (CLIENT, "channel")
-ICS = F.col("p_ics")
-OPEN = F.col("p_open")
-DEBIT = F.col("p_debit")
 
 
 def channel_rows(accounts: DataFrame) -> DataFrame:
@@ -41,9 +38,9 @@ def _inline_per_channel(g: DataFrame, metrics: list[tuple[str, callable]]) -> Da
 def channel_overview(pf: Portfolio) -> DataFrame:
     """Ten headline figures per channel for its programme accounts."""
     acc = pf.accounts
-    aggs = [F.count_if(ICS).alias("ics")]
+    aggs = [F.count_if(in_ics()).alias("ics")]
     for ch in CHANNELS:
-        c = ICS & (F.col("source") == ch)
+        c = in_ics() & (F.col("source") == ch)
         o = c & F.col("is_open")
         aggs += [
             F.count_if(c).alias(f"{ch}_t"),
@@ -76,7 +73,7 @@ def channel_overview(pf: Portfolio) -> DataFrame:
 
 
 def _open_by(pf: Portfolio, key: str, key_col: Column | None = None, balance: bool = True) -> DataFrame:
-    rows = channel_rows(pf.accounts.filter(OPEN))
+    rows = channel_rows(pf.accounts.filter(in_open()))
     if key_col is not None:
         rows = rows.withColumn(key, key_col)
     aggs = [
@@ -113,7 +110,7 @@ def channel_by_year(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def channel_by_debit(pf: Portfolio) -> DataFrame:
     """Open programme accounts of each channel by debit flag with balance and activity."""
-    rows = channel_rows(pf.accounts.filter(OPEN)).withColumn(
+    rows = channel_rows(pf.accounts.filter(in_open())).withColumn(
         "debit", F.when(F.col("has_debit"), F.lit("Yes")).otherwise(F.lit("No"))
     )
     g = rows.groupBy(*KEYS, "debit").agg(
@@ -139,7 +136,7 @@ def channel_by_debit(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def channel_activity(pf: Portfolio) -> DataFrame:
     """Twelve card-activity figures for the debit accounts of each channel."""
-    debit = pf.accounts.filter(DEBIT)
+    debit = pf.accounts.filter(in_debit())
     aggs = [a for ch in CHANNELS for a in kpi_aggs(f"{ch}__", F.col("source") == ch)]
     g = debit.groupBy(CLIENT).agg(*aggs)
     parts = [
@@ -153,7 +150,7 @@ def channel_activity(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def channel_activity_by_branch(pf: Portfolio) -> DataFrame:
     """Debit accounts of each channel by branch with activation and mean activity."""
-    rows = channel_rows(pf.accounts.filter(DEBIT))
+    rows = channel_rows(pf.accounts.filter(in_debit()))
     g = rows.groupBy(*KEYS, "branch").agg(
         F.count(F.lit(1)).cast("bigint").alias("count"),
         F.count_if("active").cast("bigint").alias("active_count"),
@@ -175,7 +172,7 @@ def channel_activity_by_branch(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def channel_monthly_trends(pf: Portfolio) -> DataFrame:
     """Monthly swipes, spend and active accounts of each channel's debit accounts."""
-    rows = channel_rows(pf.accounts.filter(DEBIT))
+    rows = channel_rows(pf.accounts.filter(in_debit()))
     return monthly_totals(rows, ["channel"]).select(
         *KEYS, "month", "total_swipes", "total_spend", "active_accounts"
     )

@@ -9,25 +9,22 @@ from cardwise import config
 from cardwise.functions import bins
 from cardwise.functions.numeric import pct
 from cardwise.operators.accounts import swipes_over
-from cardwise.operators.populations import Portfolio
+from cardwise.operators.populations import Portfolio, in_closed, in_debit, in_ics
 from cardwise.operators.summaries import CLIENT, count_share_summary, share, with_total_row
 from cardwise.plans.inputs import portfolio_report
 
-ICS = F.col("p_ics")
-DEBIT = F.col("p_debit")
-CLOSED = F.col("p_closed")
 
 
 @portfolio_report
 def closure_by_source(pf: Portfolio) -> DataFrame:
     """Closed programme accounts by acquisition source."""
-    return count_share_summary(pf.accounts.filter(CLOSED), "source", "source", count_name="closed_count")
+    return count_share_summary(pf.accounts.filter(in_closed()), "source", "source", count_name="closed_count")
 
 
 @portfolio_report
 def closure_by_branch(pf: Portfolio) -> DataFrame:
     """Closed programme accounts by branch."""
-    return count_share_summary(pf.accounts.filter(CLOSED), "branch", "branch", count_name="closed_count")
+    return count_share_summary(pf.accounts.filter(in_closed()), "branch", "branch", count_name="closed_count")
 
 
 @portfolio_report
@@ -38,7 +35,7 @@ def closure_by_account_age(pf: Portfolio) -> DataFrame:
     """
     end = F.coalesce(F.col("date_closed"), F.col("as_of"))
     age = F.when(F.col("date_opened").isNull(), F.lit(0)).otherwise(F.datediff(end, F.col("date_opened")))
-    rows = pf.accounts.filter(CLOSED).withColumn("age_range", bins.age_range(age))
+    rows = pf.accounts.filter(in_closed()).withColumn("age_range", bins.age_range(age))
     g = rows.groupBy(CLIENT, "age_range").agg(F.count(F.lit(1)).cast("bigint").alias("closed_count"))
     g = g.withColumn("pct", share("closed_count")).filter(F.col("age_range").isNotNull())
     return g
@@ -52,7 +49,7 @@ def growth_cut() -> Column:
 @portfolio_report
 def net_portfolio_growth(pf: Portfolio) -> DataFrame:
     """Monthly programme openings, closings, net change and running total since the cut."""
-    ics = pf.accounts.filter(ICS).withColumn("cut", growth_cut())
+    ics = pf.accounts.filter(in_ics()).withColumn("cut", growth_cut())
     opens = ics.filter(F.col("date_opened").isNotNull()).select(
         CLIENT, "cut", F.trunc("date_opened", "month").alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c")
     )
@@ -74,7 +71,7 @@ def net_portfolio_growth(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def net_growth_by_source(pf: Portfolio) -> DataFrame:
     """Programme openings and closings since the growth cut by acquisition source."""
-    rows = pf.accounts.filter(ICS).withColumn("cut", growth_cut())
+    rows = pf.accounts.filter(in_ics()).withColumn("cut", growth_cut())
 
     def after(c: str) -> Column:
         return F.col(c).isNotNull() & (F.col("cut").isNull() | (F.trunc(c, "month") >= F.col("cut")))
@@ -91,8 +88,8 @@ def net_growth_by_source(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def closure_rate_trend(pf: Portfolio) -> DataFrame:
     """Monthly programme closures against the portfolio remaining at the start of the month."""
-    ics = pf.accounts.filter(ICS).groupBy(CLIENT).agg(F.count(F.lit(1)).alias("ics"))
-    closed = pf.accounts.filter(CLOSED & F.col("date_closed").isNotNull())
+    ics = pf.accounts.filter(in_ics()).groupBy(CLIENT).agg(F.count(F.lit(1)).alias("ics"))
+    closed = pf.accounts.filter(in_closed() & F.col("date_closed").isNotNull())
     g = closed.groupBy(CLIENT, F.trunc("date_closed", "month").alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("closures")
     )
@@ -108,7 +105,7 @@ def engagement_decay(pf: Portfolio) -> DataFrame:
 
     Institutions with fewer than four window months get no rows.
     """
-    rows = pf.accounts.filter(DEBIT & (F.col("n_window") >= 4))
+    rows = pf.accounts.filter(in_debit() & (F.col("n_window") >= 4))
     half = F.floor(F.col("n_window") / 2).cast("int")
     first = swipes_over(F.slice("window", F.lit(1), half))
     second = swipes_over(F.slice("window", half + 1, F.col("n_window") - half))
@@ -133,7 +130,7 @@ def spend_concentration(pf: Portfolio) -> DataFrame:
     opened up, and it holds at most 100 distinct cent values. Tied values contribute
     ``value * clamp(k - accounts before it, 0, its count)``, so ties cannot change the sum.
     """
-    values = pf.accounts.filter(DEBIT).groupBy(CLIENT, "total_spend").agg(F.count(F.lit(1)).alias("cnt"))
+    values = pf.accounts.filter(in_debit()).groupBy(CLIENT, "total_spend").agg(F.count(F.lit(1)).alias("cnt"))
     values = values.withColumn("bucket", F.floor("total_spend"))
     buckets = values.groupBy(CLIENT, "bucket").agg(
         F.sum("cnt").alias("b_n"), F.sum(F.col("total_spend") * F.col("cnt")).alias("b_s")

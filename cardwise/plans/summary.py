@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardwise.functions import bins
 from cardwise.functions.numeric import mean_money, pct, ratio, round_money
 from cardwise.operators import attribution as A
-from cardwise.operators.populations import Portfolio
+from cardwise.operators.populations import Portfolio, in_closed, in_debit, in_ics, in_open
 from cardwise.operators.summaries import (
     CLIENT,
     TOTAL,
@@ -25,10 +25,6 @@ from cardwise.operators.summaries import (
 from cardwise.plans.attribution import attribution
 from cardwise.plans.inputs import portfolio, portfolio_report
 
-ICS = F.col("p_ics")
-OPEN = F.col("p_open")
-DEBIT = F.col("p_debit")
-CLOSED = F.col("p_closed")
 
 
 def _stack_rows(g: DataFrame, label: str, rows: list[tuple[str, F.Column, F.Column]]) -> DataFrame:
@@ -44,9 +40,9 @@ def _stack_rows(g: DataFrame, label: str, rows: list[tuple[str, F.Column, F.Colu
 
 @portfolio_report
 def total_ics(pf: Portfolio) -> DataFrame:
-    """All accounts split into programme (ICS) and non-programme counts."""
+    """All accounts split into programme (in_ics()) and non-programme counts."""
     g = pf.accounts.groupBy(CLIENT).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(ICS).alias("i")
+        F.count(F.lit(1)).alias("n"), F.count_if(in_ics()).alias("i")
     )
     n, i = F.col("n"), F.col("i")
     return _stack_rows(
@@ -64,7 +60,7 @@ def total_ics(pf: Portfolio) -> DataFrame:
 def open_ics(pf: Portfolio) -> DataFrame:
     """Open accounts (any programme flag) split into programme and non-programme counts."""
     g = pf.accounts.groupBy(CLIENT).agg(
-        F.count_if(F.col("is_open")).alias("n"), F.count_if(F.col("is_open") & ICS).alias("i")
+        F.count_if(F.col("is_open")).alias("n"), F.count_if(F.col("is_open") & in_ics()).alias("i")
     )
     n, i = F.col("n"), F.col("i")
     return _stack_rows(
@@ -83,7 +79,7 @@ def ics_by_status_report(pf: Portfolio, not_in_dump: DataFrame) -> DataFrame:
 
     ``not_in_dump``: ``client_id, not_in_dump`` from the attribution statistics.
     """
-    g = pf.accounts.filter(ICS).groupBy(CLIENT, "stat_code").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+    g = pf.accounts.filter(in_ics()).groupBy(CLIENT, "stat_code").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
     g = g.withColumn("pct", share("count"))
     ics = g.groupBy(CLIENT).agg(F.sum("count").alias("ics"))
     extra = (
@@ -110,7 +106,7 @@ def ics_by_status(spark: SparkSession, base: str) -> DataFrame:
 @portfolio_report
 def open_by_product(pf: Portfolio) -> DataFrame:
     """Open programme accounts by product code."""
-    return count_share_summary(pf.accounts.filter(OPEN), "prod_code", "prod_code")
+    return count_share_summary(pf.accounts.filter(in_open()), "prod_code", "prod_code")
 
 
 def _yes_no(c: str) -> F.Column:
@@ -120,11 +116,11 @@ def _yes_no(c: str) -> F.Column:
 @portfolio_report
 def open_by_debit(pf: Portfolio) -> DataFrame:
     """Open programme accounts with and without a debit card."""
-    return count_share_summary(pf.accounts.filter(OPEN), _yes_no("has_debit"), "debit")
+    return count_share_summary(pf.accounts.filter(in_open()), _yes_no("has_debit"), "debit")
 
 
 def _debit_crosstab(pf: Portfolio, key: str) -> DataFrame:
-    g = pf.accounts.filter(OPEN).groupBy(CLIENT, key).agg(
+    g = pf.accounts.filter(in_open()).groupBy(CLIENT, key).agg(
         F.count_if(~F.col("has_debit")).cast("bigint").alias("no_debit"),
         F.count_if(F.col("has_debit")).cast("bigint").alias("with_debit"),
     )
@@ -152,7 +148,7 @@ def debit_by_branch(pf: Portfolio) -> DataFrame:
 def penetration_by_branch(pf: Portfolio) -> DataFrame:
     """Programme penetration of all accounts by branch."""
     g = pf.accounts.groupBy(CLIENT, "branch").agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_accounts"), F.count_if(ICS).cast("bigint").alias("ics_accounts")
+        F.count(F.lit(1)).cast("bigint").alias("total_accounts"), F.count_if(in_ics()).cast("bigint").alias("ics_accounts")
     )
     g = g.withColumn("penetration", pct(F.col("ics_accounts"), F.col("total_accounts")))
     return with_total_row(g, "branch")
@@ -164,25 +160,25 @@ def penetration_by_branch(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def ics_by_source(pf: Portfolio) -> DataFrame:
     """Programme accounts by acquisition source."""
-    return count_share_summary(pf.accounts.filter(ICS), "source", "source")
+    return count_share_summary(pf.accounts.filter(in_ics()), "source", "source")
 
 
 @portfolio_report
 def source_by_status(pf: Portfolio) -> DataFrame:
     """Programme accounts cross-counted by source and status code."""
-    return crosstab_long(pf.accounts.filter(ICS), "source", "stat_code")
+    return crosstab_long(pf.accounts.filter(in_ics()), "source", "stat_code")
 
 
 @portfolio_report
 def source_by_product(pf: Portfolio) -> DataFrame:
     """Open programme accounts cross-counted by source and product."""
-    return crosstab_long(pf.accounts.filter(OPEN), "source", "prod_code")
+    return crosstab_long(pf.accounts.filter(in_open()), "source", "prod_code")
 
 
 @portfolio_report
 def source_by_branch(pf: Portfolio) -> DataFrame:
     """Open programme accounts cross-counted by source and branch."""
-    return crosstab_long(pf.accounts.filter(OPEN), "source", "branch")
+    return crosstab_long(pf.accounts.filter(in_open()), "source", "branch")
 
 
 def open_year(c: str = "date_opened") -> F.Column:
@@ -194,13 +190,13 @@ def open_year(c: str = "date_opened") -> F.Column:
 def open_by_account_type(pf: Portfolio) -> DataFrame:
     """Open programme accounts as business or personal."""
     kind = F.when(F.col("is_business"), F.lit("Business")).otherwise(F.lit("Personal"))
-    return count_share_summary(pf.accounts.filter(OPEN), kind, "account_type")
+    return count_share_summary(pf.accounts.filter(in_open()), kind, "account_type")
 
 
 @portfolio_report
 def source_by_year(pf: Portfolio) -> DataFrame:
     """Open programme accounts cross-counted by source and opening year."""
-    rows = pf.accounts.filter(OPEN).withColumn("open_year", open_year())
+    rows = pf.accounts.filter(in_open()).withColumn("open_year", open_year())
     return crosstab_long(rows, "source", "open_year")
 
 
@@ -209,7 +205,7 @@ def source_acquisition_mix(pf: Portfolio) -> DataFrame:
     """Monthly programme openings by source, zero-filled over the institution's sources, plus
     a ``Total`` source per month.
     """
-    dated = pf.accounts.filter(ICS & F.col("date_opened").isNotNull())
+    dated = pf.accounts.filter(in_ics() & F.col("date_opened").isNotNull())
     counts = dated.groupBy(CLIENT, "open_month", "source").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
     months = counts.select(CLIENT, "open_month").distinct()
     sources = counts.select(CLIENT, "source").distinct()
@@ -234,7 +230,7 @@ def _count() -> F.Column:
 @portfolio_report
 def age_distribution(pf: Portfolio) -> DataFrame:
     """Open programme accounts by account age range."""
-    g = _binned(pf.accounts.filter(OPEN), bins.age_range("age_days"), "age_range", [_count()])
+    g = _binned(pf.accounts.filter(in_open()), bins.age_range("age_days"), "age_range", [_count()])
     return g.withColumn("pct", share("count"))
 
 
@@ -242,13 +238,13 @@ def age_distribution(pf: Portfolio) -> DataFrame:
 def closures_by_month(pf: Portfolio) -> DataFrame:
     """Closed programme accounts by closing month (``Unknown`` when undated)."""
     month = F.coalesce(F.date_format("date_closed", "yyyy-MM"), F.lit("Unknown"))
-    return count_share_summary(pf.accounts.filter(CLOSED), month, "close_month")
+    return count_share_summary(pf.accounts.filter(in_closed()), month, "close_month")
 
 
 @portfolio_report
 def open_vs_closed(pf: Portfolio) -> DataFrame:
     """Total, open and closed programme accounts and their shares."""
-    g = pf.accounts.filter(ICS).groupBy(CLIENT).agg(
+    g = pf.accounts.filter(in_ics()).groupBy(CLIENT).agg(
         F.count(F.lit(1)).alias("t"), F.count_if(F.col("is_open")).alias("o"), F.count_if(F.col("is_closed")).alias("c")
     )
     t, o, c = F.col("t"), F.col("o"), F.col("c")
@@ -260,14 +256,14 @@ def open_vs_closed(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def balance_tiers(pf: Portfolio) -> DataFrame:
     """Open programme accounts by balance tier."""
-    g = _binned(pf.accounts.filter(OPEN), bins.balance_tier("curr_bal"), "balance_tier", [_count()])
+    g = _binned(pf.accounts.filter(in_open()), bins.balance_tier("curr_bal"), "balance_tier", [_count()])
     return g.withColumn("pct", share("count"))
 
 
 @portfolio_report
 def ics_status_balance(pf: Portfolio) -> DataFrame:
     """Programme accounts by status code with the mean current balance."""
-    g = pf.accounts.filter(ICS).groupBy(CLIENT, "stat_code").agg(_count(), mean_money("curr_bal").alias("avg_curr_bal"))
+    g = pf.accounts.filter(in_ics()).groupBy(CLIENT, "stat_code").agg(_count(), mean_money("curr_bal").alias("avg_curr_bal"))
     g = g.withColumn("pct", share("count"))
     return with_total_row(g, "stat_code")
 
@@ -276,7 +272,7 @@ def ics_status_balance(pf: Portfolio) -> DataFrame:
 def age_vs_balance(pf: Portfolio) -> DataFrame:
     """Open programme accounts by age range with the mean current balance."""
     return _binned(
-        pf.accounts.filter(OPEN),
+        pf.accounts.filter(in_open()),
         bins.age_range("age_days"),
         "age_range",
         [_count(), mean_money("curr_bal").alias("avg_curr_bal")],
@@ -287,7 +283,7 @@ def age_vs_balance(pf: Portfolio) -> DataFrame:
 def balance_tier_activity(pf: Portfolio) -> DataFrame:
     """Debit accounts by balance tier with mean window swipes and spend."""
     g = _binned(
-        pf.accounts.filter(DEBIT),
+        pf.accounts.filter(in_debit()),
         bins.balance_tier("curr_bal"),
         "balance_tier",
         [_count(), F.sum("total_swipes").alias("sw"), F.sum("total_spend").alias("sp")],
@@ -305,7 +301,7 @@ def balance_tier_activity(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def balance_trajectory(pf: Portfolio) -> DataFrame:
     """Open programme accounts by branch: mean average and current balance and their change."""
-    g = pf.accounts.filter(OPEN).groupBy(CLIENT, "branch").agg(
+    g = pf.accounts.filter(in_open()).groupBy(CLIENT, "branch").agg(
         F.count(F.lit(1)).cast("bigint").alias("accounts"),
         mean_money("avg_bal").alias("mean_avg_bal"),
         mean_money("curr_bal").alias("mean_curr_bal"),
