@@ -30,12 +30,13 @@ PREVIEW_ROWS = 12
 
 
 def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet (replacing only the partitions it holds) and read it back."""
+    """Write ``df`` as Parquet (replacing only the partitions it holds) and read it back with
+    its own schema (so partition values such as ``client_id`` stay text)."""
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def load_accounts_store(spark: SparkSession, base: str, out: str) -> tuple[DataFrame, DataFrame]:

@@ -50,7 +50,7 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), "cardwise", "prepared", uuid.uuid4().hex, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _MEMO = "_cardwise_prepared"
