@@ -330,7 +330,9 @@ def first_use_month() -> Column:
 def days_to_first_use(pf: Portfolio) -> DataFrame:
     """Debit accounts by days from opening to the first window month with swipes."""
     rows = pf.accounts.filter(in_debit() & (F.col("n_window") > 0))
-    days = F.greatest(F.datediff(first_use_month(), F.col("date_opened")), F.lit(0))
+    gap = F.datediff(first_use_month(), F.col("date_opened"))
+    # greatest() skips nulls, so the null of a never-used or undated account is kept explicitly.
+    days = F.when(gap.isNotNull(), F.greatest(gap, F.lit(0)))
     bucket = F.coalesce(bins.first_use_bucket(days), F.lit(config.NEVER_USED))
     g = rows.groupBy(CLIENT).agg(
         F.count(F.lit(1)).alias("n"),
