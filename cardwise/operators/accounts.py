@@ -209,11 +209,13 @@ def load_accounts(
     """
     catalog = cat.delivery_catalog(deliveries)
     current = cat.current_dump_files(catalog)
-    rows = current_rows(dump_rows, current)
     if skip_missing_columns:
-        skipped = missing_required_columns(rows).select("file_id")
-        rows = rows.join(skipped, "file_id", "left_anti")
+        # Copies of a line cannot change whether a column is empty on every line, so the
+        # check reads the lines as delivered and aggregates per file before any shuffle.
+        lines = dump_rows.join(current.select("file_id"), "file_id", "left_semi")
+        skipped = missing_required_columns(lines).select("file_id")
         current = current.join(skipped, "file_id", "left_anti")
+    rows = current_rows(dump_rows, current)
     accounts = apply_labels(clean_rows(rows), code_labels)
 
     activity = parsed_activity(dump_activity, current)
