@@ -3,13 +3,14 @@
 Jobs write every finished step as a table (Parquet, partitioned by institution where rows
 are per institution) under their output folder, so a rerun after a lost executor or a stop
 finds the written steps, and partitioned overwrites replace only what the run recomputed.
-Reports of the pack run over the prepared accounts checkpointed once, not recomputed per
-report.
+Reports of the pack run over the accounts prepared once for the session, not recomputed
+per report.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from cardwise.operators import referrals as R
 from cardwise.operators.populations import Portfolio
 from cardwise.plans import activity, channel, cohort, executive, health, persona, summary
 from cardwise.plans.attribution import attribution
-from cardwise.plans.inputs import account_data, parameters
+from cardwise.plans.inputs import account_data, parameters, portfolio
 from cardwise.sources import catalog as cat
 from cardwise.sources import storage
 from cardwise.sources.tables import Tables
@@ -80,13 +81,13 @@ def append_monthly_run(spark: SparkSession, base: str, out: str | None = None) -
 
     summary_rows = A.merge_summary(a.list_files, a.keys, a.merged)
     history_path = os.path.join(out, "merge_history")
-    stored = (
-        spark.read.parquet(history_path)
-        if os.path.exists(history_path)
-        else Tables(spark, base).merge_history.select(*A.HISTORY_COLUMNS)
-    )
+    seed = Tables(spark, base).merge_history.select(*A.HISTORY_COLUMNS)
+    stored = spark.read.schema(seed.schema).parquet(history_path) if os.path.exists(history_path) else seed
     changed_months = summary_rows.select("month").distinct()
-    upserted = A.upsert_history(stored, summary_rows).join(changed_months, "month", "left_semi")
+    upserted = A.upsert_history(stored, summary_rows)
+    upserted = upserted.join(
+        changed_months.withColumnRenamed("month", "changed"), F.col("month").eqNullSafe(F.col("changed")), "left_semi"
+    )
     upserted = upserted.checkpoint()
     if not os.path.exists(history_path):
         stored.write.mode("overwrite").partitionBy("month").parquet(history_path)
@@ -204,29 +205,28 @@ PACK = {
 }
 
 
-def prepared_portfolio(spark: SparkSession, base: str) -> Portfolio:
-    """Prepared accounts checkpointed once (reliably, in the shared folder) for many reports."""
-    storage.shared_dir(spark)
-    pf = P.prepare(account_data(spark, base), parameters(spark, base))
-    return Portfolio(pf.accounts.checkpoint(), pf.clients.checkpoint())
+def _store_report(name: str, report: DataFrame, out: str) -> tuple[str, int, bool]:
+    """Count one report and, when it has rows, store it partitioned by institution."""
+    rows = report.count()
+    if rows:
+        report.write.mode("overwrite").partitionBy("client_id").parquet(os.path.join(out, name))
+    return name, rows, rows > 0
 
 
-def report_pack(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def report_pack(spark: SparkSession, base: str, out: str | None = None, parallel: int = 4) -> DataFrame:
     """Run every portfolio report for every institution; store each non-empty one.
 
-    Each report becomes its own Parquet dataset ``<out>/<report>`` partitioned by
-    institution. Returns one row per report: name, rows and whether it was stored.
+    All reports read the accounts prepared once for the session. Each report becomes its own
+    Parquet dataset ``<out>/<report>`` partitioned by institution; up to ``parallel`` report
+    jobs are submitted at once so small reports keep the cluster busy. Returns one row per
+    report: name, rows and whether it was stored.
     """
     out = storage.job_dir(spark, "report_pack", out)
     storage.dynamic_overwrite(spark)
-    pf = prepared_portfolio(spark, base)
-    results = []
-    for name, (query, _) in PACK.items():
-        df = query.report(pf).checkpoint()
-        rows = df.count()
-        if rows:
-            df.write.mode("overwrite").partitionBy("client_id").parquet(os.path.join(out, name))
-        results.append((name, rows, rows > 0))
+    pf = portfolio(spark, base)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(_store_report, name, query.report(pf), out) for name, (query, _) in PACK.items()]
+        results = [f.result() for f in futures]
     return spark.createDataFrame(results, "report string, rows bigint, stored boolean")
 
 
@@ -250,7 +250,7 @@ def preview(report: DataFrame, label: str | None, rows: int = PREVIEW_ROWS) -> D
 
 def report_preview(spark: SparkSession, base: str) -> DataFrame:
     """Previews of every report: ``report, client_id, row`` (the row as JSON text)."""
-    pf = prepared_portfolio(spark, base)
+    pf = portfolio(spark, base)
     parts = []
     for name, (query, label) in PACK.items():
         p = preview(query.report(pf), label)
