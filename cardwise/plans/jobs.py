@@ -9,11 +9,14 @@ per report.
 
 from __future__ import annotations
 
+import functools
+import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardwise.operators import accounts as AC
 from cardwise.operators import attribution as A
@@ -213,21 +216,40 @@ def _store_report(name: str, report: DataFrame, out: str) -> tuple[str, int, boo
     return name, rows, rows > 0
 
 
-def report_pack(spark: SparkSession, base: str, out: str | None = None, parallel: int = 4) -> DataFrame:
-    """Run every portfolio report for every institution; store each non-empty one.
-
-    All reports read the accounts prepared once for the session. Each report becomes its own
-    Parquet dataset ``<out>/<report>`` partitioned by institution; up to ``parallel`` report
-    jobs are submitted at once so small reports keep the cluster busy. Returns one row per
-    report: name, rows and whether it was stored.
-    """
+def _run_pack(spark: SparkSession, base: str, out: str | None, parallel: int) -> tuple[str, list[tuple]]:
     out = storage.job_dir(spark, "report_pack", out)
     storage.dynamic_overwrite(spark)
     pf = portfolio(spark, base)
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         futures = [pool.submit(_store_report, name, query.report(pf), out) for name, (query, _) in PACK.items()]
         results = [f.result() for f in futures]
-    return spark.createDataFrame(results, "report string, rows bigint, stored boolean")
+    return out, results
+
+
+def _store_report(name: str, report: DataFrame, out: str) -> tuple[str, int, bool, str]:
+    """Count one report and, when it has rows, store it partitioned by institution."""
+    rows = report.count()
+    if rows:
+        report.write.mode("overwrite").partitionBy("client_id").parquet(os.path.join(out, name))
+    return name, rows, rows > 0, report.schema.json()
+
+
+def stored_pack(spark: SparkSession, base: str, parallel: int = 4) -> tuple[str, list[tuple]]:
+    """The report pack of this session's input folder, run and stored on first use."""
+    return storage.remember(spark, ("report_pack", base), lambda: _run_pack(spark, base, None, parallel))
+
+
+def report_pack(spark: SparkSession, base: str, out: str | None = None, parallel: int = 4) -> DataFrame:
+    """Run every portfolio report for every institution; store each non-empty one.
+
+    All reports read the accounts prepared once for the session. Each report becomes its own
+    Parquet dataset ``<out>/<report>`` partitioned by institution; up to ``parallel`` report
+    jobs are submitted at once so small reports keep the cluster busy. Without ``out`` the
+    pack goes below the shared folder, once per session and input folder. Returns one row
+    per report: name, rows and whether it was stored.
+    """
+    _, results = _run_pack(spark, base, out, parallel) if out else stored_pack(spark, base, parallel)
+    return spark.createDataFrame([r[:3] for r in results], "report string, rows bigint, stored boolean")
 
 
 def preview(report: DataFrame, label: str | None, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -249,17 +271,17 @@ def preview(report: DataFrame, label: str | None, rows: int = PREVIEW_ROWS) -> D
 
 
 def report_preview(spark: SparkSession, base: str) -> DataFrame:
-    """Previews of every report: ``report, client_id, row`` (the row as JSON text)."""
-    pf = portfolio(spark, base)
+    """Previews of every stored report of the pack: ``report, client_id, row`` (row as JSON)."""
+    out, results = stored_pack(spark, base)
     parts = []
-    for name, (query, label) in PACK.items():
-        p = preview(query.report(pf), label)
+    for name, _, stored, schema in results:
+        if not stored:
+            continue
+        report = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(os.path.join(out, name))
+        p = preview(report, PACK[name][1])
         others = [c for c in p.columns if c != "client_id"]
         parts.append(p.select(F.lit(name).alias("report"), "client_id", F.to_json(F.struct(*others)).alias("row")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 QUERIES = (
