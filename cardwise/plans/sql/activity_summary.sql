@@ -6,10 +6,10 @@ SELECT client_id, metric, value FROM g,
     ('accounts', n::DOUBLE), ('active', a::DOUBLE),
     ('pct_active', CASE WHEN n = 0 THEN 0 ELSE round_even(100.0 * a / n, 2) END),
     ('swipes', sw::DOUBLE), ('spend', round_even(sp, 2)::DOUBLE),
-    ('swipes_per_account', CASE WHEN n = 0 THEN 0 ELSE round_even(sw / n, 2) END),
-    ('spend_per_account', CASE WHEN n = 0 THEN 0 ELSE round_even(sp::DOUBLE / n, 2) END),
-    ('swipes_per_active', CASE WHEN a = 0 THEN 0 ELSE round_even(sw / a, 2) END),
-    ('spend_per_active', CASE WHEN a = 0 THEN 0 ELSE round_even(sp::DOUBLE / a, 2) END),
-    ('spend_per_swipe', CASE WHEN sw = 0 THEN 0 ELSE round_even(sp::DOUBLE / sw, 2) END),
-    ('avg_balance', CASE WHEN n = 0 THEN 0 ELSE round_even(bal::DOUBLE / n, 2) END),
-    ('avg_balance_active', CASE WHEN a = 0 THEN 0 ELSE round_even(abal::DOUBLE / a, 2) END)) AS v(metric, value)
+    ('swipes_per_account', CASE WHEN n = 0 THEN 0 ELSE round_even((sw / n)::DECIMAL(38, 10), 2)::DOUBLE END),
+    ('spend_per_account', CASE WHEN n = 0 THEN 0 ELSE round_even((sp / n)::DECIMAL(38, 10), 2)::DOUBLE END),
+    ('swipes_per_active', CASE WHEN a = 0 THEN 0 ELSE round_even((sw / a)::DECIMAL(38, 10), 2)::DOUBLE END),
+    ('spend_per_active', CASE WHEN a = 0 THEN 0 ELSE round_even((sp / a)::DECIMAL(38, 10), 2)::DOUBLE END),
+    ('spend_per_swipe', CASE WHEN sw = 0 THEN 0 ELSE round_even((sp / sw)::DECIMAL(38, 10), 2)::DOUBLE END),
+    ('avg_balance', CASE WHEN n = 0 THEN 0 ELSE round_even((bal / n)::DECIMAL(38, 10), 2)::DOUBLE END),
+    ('avg_balance_active', CASE WHEN a = 0 THEN 0 ELSE round_even((abal / a)::DECIMAL(38, 10), 2)::DOUBLE END)) AS v(metric, value)
