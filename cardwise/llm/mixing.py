@@ -108,6 +108,7 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int) -> DataFrame:
     multinomial draw, and those of a shard over the sources follow the targets.
     """
     shards = F.greatest(F.lit(1), F.ceil(F.sum("target").over(W.partitionBy()) / (block_words * shard_slots)))
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (
         sources.withColumn("shards", shards)
         .where("source_size > 0")
@@ -120,7 +121,7 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int) -> DataFrame:
         .withColumn("short_slot", permuted(F.col("blocks") - 1, F.col("blocks"), F.col("key"), backwards=True))
         .withColumn("slots", F.least("blocks", F.ceil((F.col("words") + F.col("short_by")) / block_words).cast("long")))
         .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOTS_AT_ONCE).cast("long"))))
-        .repartition("source_id", "pass", "first")
+        .repartition(tasks, "source_id", "pass", "first")
     )
     taken_before = F.col("slot") * block_words - F.when(F.col("slot") > F.col("short_slot"), F.col("short_by")).otherwise(0)
     return (
@@ -155,7 +156,9 @@ def mix(sized: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = 409
     skipped = F.greatest(F.col("start") - block_start, F.lit(0))
     from_word = F.greatest(block_start - F.col("start"), F.lit(0))
     n_words = F.least(F.col("size") - from_word, F.coalesce(F.col("take"), F.lit(0)) - skipped)
-    return pieces.join(_slots(sources, block_words, shard_slots), ["source_id", "block"], "left").select(
+    #: Slots grow with the corpus, which their size before the explode hides: never broadcast them.
+    slots = _slots(sources, block_words, shard_slots).hint("merge")
+    return pieces.join(slots, ["source_id", "block"], "left").select(
         "shard", "pass", "slot", "doc_id", "copy", "size", "source_id", "source_size", "target",
         from_word.alias("from_word"), F.greatest(n_words, F.lit(0)).alias("n_words"),
     )
