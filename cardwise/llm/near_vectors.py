@@ -100,6 +100,12 @@ class Tree:
             self.radii.append(np.where(end - start > 1, np.maximum.reduceat(reach, start), 0))
             self.totals.append(totals[end] - totals[start])
 
+    @classmethod
+    def unpacked(cls, packed: list[bytes]) -> Tree:
+        """Tree from the bytes of its ids, weights, vectors and levels."""
+        ids, weights = (np.frombuffer(x, np.int64) for x in packed[:2])
+        return cls(ids, weights, np.frombuffer(packed[2]).reshape(len(ids), -1), np.frombuffer(packed[3], np.int64).reshape(-1, len(ids)))
+
     def children(self, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First child and number of children of nodes of a level."""
         first = np.searchsorted(self.starts[level + 1], self.starts[level][nodes])
@@ -111,9 +117,12 @@ def traverse(one: Tree, other: Tree, cosine: float) -> tuple[np.ndarray, np.ndar
     reach = np.sqrt(2 - 2 * cosine)
     counts = np.zeros(len(one.ids) + 1, np.int64), np.zeros(len(other.ids) + 1, np.int64)
     joins: list[tuple[np.ndarray, np.ndarray]] = []
-    apart = _apart(one.units[one.centres[0]] @ other.units[other.centres[0]].T)
-    bound = one.radii[0][:, None] + other.radii[0][None]
-    a, b = np.nonzero(apart <= reach + bound + SLACK)
+    products = one.units[one.centres[0]].astype(np.float32) @ other.units[other.centres[0]].T.astype(np.float32)
+    widest = min(2.0, reach + one.radii[0].max() + other.radii[0].max())
+    a, b = np.nonzero(products >= np.float32(1 - widest**2 / 2 - 1e-5))
+    apart = _apart(np.einsum("ij,ij->i", one.units[one.centres[0][a]], other.units[other.centres[0][b]]))
+    close = apart <= reach + one.radii[0][a] + other.radii[0][b] + SLACK
+    a, b = a[close], b[close]
     for level in range(len(RADII) + 1):
         last = level == len(RADII)
         x, y = one.centres[level][a], other.centres[level][b]
@@ -193,51 +202,48 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     dealt = storage.stash(classes.mapInArrow(assign, classes.withColumns({"cell": F.lit(0).cast("long"), "away": F.lit(0.0)}).schema), "cells")
     cells = dealt.groupBy("length", "cell").agg(F.max("away").alias("radius"), F.ceil(F.count("*") / CELL).cast("int").alias("chunks"))
-    known = [tuple(r) for r in cells.orderBy("length", "cell").limit(2 * MOST_CELLS).collect()] if wanted else []
+    known = [tuple(r)[:3] for r in cells.orderBy("length", "cell").limit(2 * MOST_CELLS).collect()] if wanted else []
     reach, near = np.sqrt(2 - 2 * cosine) + SLACK, []
-    for (length, i, r, _), (other, j, q, chunks) in itertools.product(known, known):
+    for (length, i, r), (other, j, q) in itertools.combinations_with_replacement(known, 2):
         own = centres.get(length)
         if length == other and (own is None or i == j or _apart(own[i] @ own[j]) <= r + q + reach):
-            near.append((length, i, j, chunks))
-    partners = spark.createDataFrame(near, "length int, cell long, partner long, partner_chunks int")
-    sizes = cells.select("length", "cell", "chunks")
-    chunked = dealt.join(sizes, ["length", "cell"]).withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
+            near.append((length, i, j) if (i + j) % 2 else (length, j, i))  # so that each cell comes first as often as second
+    pairs = spark.createDataFrame(near, "length int, one long, other long")
+    chunked = (
+        dealt.join(cells.select("length", "cell", "chunks"), ["length", "cell"])
+        .select("length", "cell", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int").alias("chunk"), "id", "weight", "embedding")
+        .repartition(tasks, "length", "cell", "chunk")
+        .sortWithinPartitions("length", "cell", "chunk", "id")
+    )
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, cell, chunk, ids, weights, embeddings in _groups(batches, 3):
-            levels = np.array(ids)[cover_levels(_units(_matrix(embeddings)))].T.tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(length, pa.int32()), pa.array(cell), pa.array(chunk, pa.int32()), pa.array(ids), pa.array(weights), pa.array(embeddings, pa.list_(kind)), pa.array(levels)],
-                names=["length", "cell", "chunk", "id", "weight", "embedding", "levels"],
-            )
-
-    kind = pa.float32() if "float" in dict(classes.dtypes)["embedding"] else pa.float64()
-    ordered = chunked.select("length", "cell", "chunk", "id", "weight", "embedding").repartition(tasks, "length", "cell", "chunk").sortWithinPartitions("length", "cell", "chunk", "id")
-    trees = ordered.mapInArrow(grow, ordered.withColumn("levels", F.array(F.lit(0).cast("long"))).schema)
-    place = lambda cell, chunk: F.struct(F.col(cell).alias("cell"), F.col(chunk).alias("chunk"))
+            vectors = _matrix(embeddings)
+            packed = [x.tobytes() for x in (np.array(ids), np.array(weights), vectors, np.array(ids)[cover_levels(_units(vectors))])]
+            values = [[length[0]], [cell[0]], [chunk[0]], [packed]]
+            types = (pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names=["length", "cell", "chunk", "tree"])
+
+    trees = storage.stash(chunked.mapInArrow(grow, "length int, cell long, chunk int, tree array<binary>"), "trees")
+    side = lambda name: trees.select("length", F.col("cell").alias(name), F.col("chunk").alias(f"{name}_chunk"), F.col("tree").alias(f"{name}_tree"))
     paired = (
-        trees.join(partners, ["length", "cell"])
-        .withColumn("partner_chunk", F.explode(F.sequence(F.lit(0), F.col("partner_chunks") - 1)))
-        .withColumns({"mine": place("cell", "chunk"), "theirs": place("partner", "partner_chunk")})
-        .select("length", F.least("mine", "theirs").alias("low"), F.greatest("mine", "theirs").alias("high"), (F.col("mine") <= F.col("theirs")).alias("first"), "id", "weight", "embedding", "levels")
-        .withColumns({"low": F.to_json("low"), "high": F.to_json("high")})
-        .repartition(tasks, "length", "low", "high")
-        .sortWithinPartitions("length", "low", "high")
+        side("one")
+        .join(pairs, ["length", "one"])
+        .join(side("other"), ["length", "other"])
+        .where("one != other OR one_chunk <= other_chunk")
+        .select((F.col("one") == F.col("other")) & (F.col("one_chunk") == F.col("other_chunk")), "one_tree", "other_tree")
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, low, high, first, ids, weights, embeddings, levels in _groups(batches, 3):
-            same, first = low[0] == high[0], np.array(first)
-            ids, weights, embeddings, levels = np.array(ids), np.array(weights), _matrix(embeddings), np.array(levels).T
-            sides = [Tree(ids[s], weights[s], embeddings[s], levels[:, s]) for s in ((first,) if same else (first, ~first)) if s.any()]
-            if len(sides) < 2 and not same:
-                continue
-            counts_a, counts_b, a, b = traverse(sides[0], sides[-1], cosine)
-            ids = sides[0].ids if same else np.concatenate([s.ids for s in sides])
-            root = ids[_roots(len(ids), a, b if same else b + len(sides[0].ids))]
-            counts = counts_a if same else np.concatenate([counts_a, counts_b])
-            some = counts > 0
-            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some]), pa.array(root[some])], names=["id", "links", "root"])
+        for batch in batches:
+            for same, *packed in zip(*batch.columns):
+                same, sides = same.as_py(), [Tree.unpacked([x.as_py() for x in tree]) for tree in packed]
+                counts_a, counts_b, a, b = traverse(*sides, cosine)
+                ids = sides[0].ids if same else np.concatenate([s.ids for s in sides])
+                root = ids[_roots(len(ids), a, b if same else b + len(sides[0].ids))]
+                counts = counts_a if same else np.concatenate([counts_a, counts_b])
+                some = counts > 0
+                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some]), pa.array(root[some])], names=["id", "links", "root"])
 
     links = storage.stash(paired.mapInArrow(link, "id long, links long, root long"), "links")
     joined = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
