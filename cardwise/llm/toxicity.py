@@ -34,12 +34,12 @@ DECAY = 0.7
 SPAN = 6
 BITS = 6
 BORDER = 27
-LANDMARKS = 384
-MOST_TRAINING = 4000
+LANDMARKS = 256
+MOST_TRAINING = 3000
 MOST_WORDS = 2000
 ROUNDS = 4
 EXPLAINED = 3
-NEGATIVES = 12_000
+NEGATIVES = 8_000
 COST = 2.0
 THRESHOLD = 0.3
 
@@ -243,14 +243,16 @@ def _curve(summary: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.nd
     return found
 
 
-def fit(texts: list[list[bytes]], toxic: np.ndarray, weights: np.ndarray, seed: int = 3) -> ToxicityModel:
-    """Train on the distinct words of labelled documents; every fifth only shapes the curve."""
+def fit(texts: list[bytes], toxic: np.ndarray, weights: np.ndarray, seed: int = 3) -> ToxicityModel:
+    """Train on labelled documents given by their distinct words, one a line; every fifth only shapes the curve."""
     random = np.random.default_rng(seed)
     table, offset = np.zeros(1 << 3 * BITS), -1.0
+    number: dict[bytes, int] = {}
+    documents = [np.array([number.setdefault(w, len(number)) for w in text.split(b"\n") if w], np.int64) for text in texts]
+    words = list(number)
+    del number
+    values = np.full(len(words), offset)
     if toxic.any() and not toxic.all():
-        words = sorted({w for own in texts for w in own})
-        number = {w: i for i, w in enumerate(words)}
-        documents = [np.array([number[w] for w in own], np.int64) for own in texts]
         learn = [i for i in range(len(texts)) if i % 5 and len(documents[i])]
         bad = [documents[i] for i in learn if toxic[i]]
         clean = np.unique(np.concatenate([documents[i] for i in learn if not toxic[i]] or [np.zeros(0, np.int64)]))
@@ -278,9 +280,9 @@ def fit(texts: list[list[bytes]], toxic: np.ndarray, weights: np.ndarray, seed:
     model = ToxicityModel(table, offset, np.array([0.0, 0.0, -2.0]))
     aside = [i for i in range(len(texts)) if not i % 5]
     if len(aside) > 10:
-        first = np.concatenate(([0], np.cumsum([len(texts[i]) for i in aside])))
-        own = [w for i in aside for w in texts[i]]
-        model.curve = _curve(_summary(_values(own, table, offset) if own else np.zeros(0), first), toxic[aside], weights[aside])
+        first = np.concatenate(([0], np.cumsum([len(documents[i]) for i in aside])))
+        own = np.concatenate([documents[i] for i in aside])
+        model.curve = _curve(_summary(values[own] if table.any() else np.full(len(own), offset), first), toxic[aside], weights[aside])
     return model
 
 
@@ -295,12 +297,12 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING) -> Toxi
                 text, spans = data.tobytes().lower(), list(zip(starts.tolist(), ends.tolist()))
                 for a, b in zip(first[:-1], first[1:]):
                     own = sorted({text[s:e] for s, e in spans[a:b]}, key=lambda w: (zlib.crc32(w), w))
-                    rows.append(sorted(own[:MOST_WORDS]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(rows, pa.list_(pa.binary()))], names=["doc_id", "label", "words"])
+                    rows.append(b"\n".join(sorted(own[:MOST_WORDS])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(rows, pa.binary())], names=["doc_id", "label", "words"])
 
-    rows = sorted(sample.mapInArrow(distinct, "doc_id long, label int, words array<binary>").collect())
+    rows = sorted(sample.mapInArrow(distinct, "doc_id long, label int, words binary").collect())
     toxic = np.array([r["label"] == 1 for r in rows], bool)
-    return fit([[bytes(w) for w in r["words"]] for r in rows], toxic, np.array([weight_of[r["label"]] for r in rows], float))
+    return fit([bytes(r["words"]) for r in rows], toxic, np.array([weight_of[r["label"]] for r in rows], float))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
