@@ -198,23 +198,22 @@ def load_accounts(
     dump_rows: DataFrame,
     dump_activity: DataFrame,
     code_labels: DataFrame,
-    skip_missing_columns: bool = True,
+    skipped_clients: DataFrame | None = None,
 ) -> AccountData:
     """Cleaned account table of every institution's current dump.
 
     One row per current dump line with typed, cleaned, labelled columns, the line's
     ``activity`` map, its file's window months (``file_window``) and window totals
-    ``total_swipes``, ``total_spend`` and ``active``. Files missing a required column are
-    left out when ``skip_missing_columns`` is set.
+    ``total_swipes``, ``total_spend`` and ``active``. Institutions in ``skipped_clients`` are
+    left out. A table without a required column fails the load.
     """
+    absent = [c for c in REQUIRED_COLUMNS if c not in dump_rows.columns]
+    if absent:
+        raise ValueError(f"account dumps lack required columns: {', '.join(absent)}")
     catalog = cat.delivery_catalog(deliveries)
     current = cat.current_dump_files(catalog)
-    if skip_missing_columns:
-        # Copies of a line cannot change whether a column is empty on every line, so the
-        # check reads the lines as delivered and aggregates per file before any shuffle.
-        lines = dump_rows.join(current.select("file_id"), "file_id", "left_semi")
-        skipped = missing_required_columns(lines).select("file_id")
-        current = current.join(skipped, "file_id", "left_anti")
+    if skipped_clients is not None:
+        current = current.join(skipped_clients.select("client_id"), "client_id", "left_anti")
     rows = current_rows(dump_rows, current)
     accounts = apply_labels(clean_rows(rows), code_labels)
 

@@ -79,12 +79,6 @@ def kpi_values(prefix: str = "") -> list[tuple[str, Column]]:
     return list(zip(KPI_NAMES, values))
 
 
-def activity_kpis(rows: DataFrame, keys: Sequence[str] = (CLIENT,)) -> DataFrame:
-    """The twelve activity figures of ``rows`` as ``keys..., metric, value``."""
-    g = rows.groupBy(*keys).agg(*kpi_aggs())
-    return metric_table(g, kpi_values(), keys)
-
-
 def kpi_sides(rows: DataFrame, sides: Sequence[tuple[str, Column]]) -> DataFrame:
     """The twelve activity figures of several account subsets side by side."""
     aggs = [a for name, cond in sides for a in kpi_aggs(f"{name}__", cond)]
@@ -96,7 +90,7 @@ def kpi_sides(rows: DataFrame, sides: Sequence[tuple[str, Column]]) -> DataFrame
 @portfolio_report
 def activity_summary(pf: Portfolio) -> DataFrame:
     """Twelve card-activity figures of the debit population."""
-    return activity_kpis(pf.accounts.filter(in_debit()))
+    return metric_table(pf.accounts.groupBy(CLIENT).agg(*kpi_aggs("", in_debit())), kpi_values(), (CLIENT,))
 
 
 def _activity_by(rows: DataFrame, key: str, rate_name: str) -> DataFrame:
@@ -168,30 +162,40 @@ def monthly_totals(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def every_month(pf: Portfolio, totals: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
+    """``totals`` of months with a row for every window month of every institution (and channel)."""
+    keys = [CLIENT, "month"]
+    spine = pf.clients.select(CLIENT, "interchange_rate", F.explode("window").alias("month"))
+    if channels:
+        keys.append("channel")
+        spine = spine.withColumn("channel", F.explode(F.array(*map(F.lit, channels))))
+    return spine.join(totals.drop("interchange_rate"), keys, "left").fillna(0, ["total_swipes", "total_spend", "active_accounts"])
+
+
 @portfolio_report
 def monthly_trends(pf: Portfolio) -> DataFrame:
     """Monthly swipes, spend and active accounts of the debit population."""
-    return monthly_totals(pf.accounts.filter(in_debit())).select(CLIENT, "month", "total_swipes", "total_spend", "active_accounts")
+    return every_month(pf, monthly_totals(pf.accounts.filter(in_debit()))).select(CLIENT, "month", "total_swipes", "total_spend", "active_accounts")
 
 
 @portfolio_report
 def activity_dm_vs_ref(pf: Portfolio) -> DataFrame:
     """Activity figures of direct-mail and referral debit accounts side by side."""
     src = F.col("source")
-    return kpi_sides(pf.accounts.filter(in_debit()), [("dm", src == "DM"), ("referral", src == "REF")])
+    return kpi_sides(pf.accounts, [("dm", in_debit() & (src == "DM")), ("referral", in_debit() & (src == "REF"))])
 
 
 @portfolio_report
 def business_vs_personal(pf: Portfolio) -> DataFrame:
     """Activity figures of business and personal debit accounts side by side."""
     b = F.col("is_business")
-    return kpi_sides(pf.accounts.filter(in_debit()), [("business", b), ("personal", ~b)])
+    return kpi_sides(pf.accounts, [("business", in_debit() & b), ("personal", in_debit() & ~b)])
 
 
 @portfolio_report
 def monthly_interchange(pf: Portfolio) -> DataFrame:
     """Monthly debit spend, swipes and estimated interchange revenue."""
-    m = monthly_totals(pf.accounts.filter(in_debit()))
+    m = every_month(pf, monthly_totals(pf.accounts.filter(in_debit())))
     return m.select(
         CLIENT, "month", "total_spend", "total_swipes", times_rate(F.col("total_spend"), F.col("interchange_rate")).alias("est_interchange")
     )
@@ -237,7 +241,8 @@ def _revenue_sums(rows: DataFrame, keys: Sequence[str] = (CLIENT,)) -> DataFrame
 @portfolio_report
 def revenue_impact(pf: Portfolio) -> DataFrame:
     """Interchange earned by debit accounts and revenue at risk from inactive cards."""
-    g = _revenue_sums(pf.accounts.filter(in_debit()))
+    clients = pf.accounts.groupBy(CLIENT).agg(F.max("interchange_rate").alias("rate"))
+    g = clients.join(_revenue_sums(pf.accounts.filter(in_debit())).drop("rate"), CLIENT, "left").fillna(0, ["n", "a"])
     n, a, rate = F.col("n"), F.col("a"), F.col("rate")
     sp = F.coalesce(F.col("sp"), F.lit(0).cast("decimal(28,2)"))
     asp = F.coalesce(F.col("asp"), F.lit(0).cast("decimal(28,2)"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardwise.functions.numeric import mean_money, pct, ratio, round_money
 from cardwise.operators.populations import Portfolio, in_debit, in_ics, in_open
 from cardwise.operators.summaries import CLIENT, share, with_total_row
-from cardwise.plans.activity import kpi_aggs, kpi_values, monthly_totals
+from cardwise.plans.activity import every_month, kpi_aggs, kpi_values, monthly_totals
 from cardwise.plans.inputs import portfolio_report
 from cardwise.plans.summary import open_year
 
@@ -136,9 +136,8 @@ def channel_by_debit(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def channel_activity(pf: Portfolio) -> DataFrame:
     """Twelve card-activity figures for the debit accounts of each channel."""
-    debit = pf.accounts.filter(in_debit())
-    aggs = [a for ch in CHANNELS for a in kpi_aggs(f"{ch}__", F.col("source") == ch)]
-    g = debit.groupBy(CLIENT).agg(*aggs)
+    aggs = [a for ch in CHANNELS for a in kpi_aggs(f"{ch}__", in_debit() & (F.col("source") == ch))]
+    g = pf.accounts.groupBy(CLIENT).agg(*aggs)
     parts = [
         F.struct(F.lit(ch).alias("channel"), F.lit(m).alias("metric"), v.cast("double").alias("value"))
         for ch in CHANNELS
@@ -173,7 +172,7 @@ def channel_activity_by_branch(pf: Portfolio) -> DataFrame:
 def channel_monthly_trends(pf: Portfolio) -> DataFrame:
     """Monthly swipes, spend and active accounts of each channel's debit accounts."""
     rows = channel_rows(pf.accounts.filter(in_debit()))
-    return monthly_totals(rows, ["channel"]).select(
+    return every_month(pf, monthly_totals(rows, ["channel"]), CHANNELS).select(
         *KEYS, "month", "total_swipes", "total_spend", "active_accounts"
     )
 

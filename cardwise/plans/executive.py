@@ -140,7 +140,7 @@ def executive_summary(pf: Portfolio) -> DataFrame:
         F.coalesce(F.col("never_pct"), F.lit(0.0)).alias("never_pct"),
         F.coalesce(F.col("never_count"), F.lit(0).cast("bigint")).alias("never_count"),
         grade("penetration", F.col("penetration")).alias("penetration_grade"),
-        grade("active", F.coalesce(F.col("active_rate"), F.lit(0.0))).alias("active_grade"),
+        grade("active", F.col("active_rate")).alias("active_grade"),
     )
 
 

@@ -24,8 +24,8 @@ from cardwise.operators import populations as P
 from cardwise.operators import referrals as R
 from cardwise.operators.populations import Portfolio
 from cardwise.plans import activity, channel, cohort, executive, health, persona, summary
-from cardwise.plans.attribution import attribution
-from cardwise.plans.inputs import account_data, parameters, portfolio
+from cardwise.plans.attribution import build_attribution
+from cardwise.plans.inputs import parameters, portfolio
 from cardwise.sources import catalog as cat
 from cardwise.sources import storage
 from cardwise.sources.tables import Tables
@@ -34,82 +34,78 @@ PREVIEW_ROWS = 12
 
 
 def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet (replacing only the partitions it holds) and read it back with
-    its own schema (so partition values such as ``client_id`` stay text)."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` as Parquet and return what was written.
+
+    A partitioned write replaces only the partitions that ``df`` holds. The folder may then
+    hold those of earlier runs too, so the rows returned come from a copy of this run's own.
+    """
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    df = storage.stash(df, os.path.basename(path))
+    df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    return df
 
 
-def load_accounts_store(spark: SparkSession, base: str, out: str) -> tuple[DataFrame, DataFrame]:
+def load_accounts_store(spark: SparkSession, base: str, out: str) -> AC.AccountData:
     """Clean the current dumps and write the account table, partitioned by institution.
 
-    Files missing a required column are written to ``skipped_files`` and left out. Returns
-    the stored account table and the stored per-file window months.
+    Institutions with a dump file that lacks a required column (null on every line) are
+    reported in ``skipped_files`` and left out. Returns this run's accounts and window months.
     """
-    storage.dynamic_overwrite(spark)
     t = Tables(spark, base)
     current = cat.current_dump_files(cat.delivery_catalog(t.deliveries))
-    skipped = AC.missing_required_columns(AC.current_rows(t.dump_rows, current))
-    _write(skipped, os.path.join(out, "skipped_files"))
-    data = account_data(spark, base)
-    accounts = _write(data.accounts, os.path.join(out, "accounts"), ("client_id",))
-    windows = _write(data.file_windows, os.path.join(out, "file_windows"), ("client_id",))
-    return accounts, windows
+    lines = t.dump_rows.join(current.select("file_id"), "file_id", "left_semi")
+    skipped = _write(AC.missing_required_columns(lines), os.path.join(out, "skipped_files"))
+    data = AC.load_accounts(t.deliveries, t.dump_rows, t.dump_activity, t.code_labels, skipped)
+    return AC.AccountData(
+        _write(data.accounts, os.path.join(out, "accounts"), ("client_id",)),
+        _write(data.file_windows, os.path.join(out, "file_windows"), ("client_id",)),
+    )
 
 
 def account_load_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Load, clean and store every institution's current dump; return its populations."""
-    out = storage.job_dir(spark, "account_load", out)
-    accounts, windows = load_accounts_store(spark, base, out)
-    pf = P.prepare(AC.AccountData(accounts, windows), parameters(spark, base))
+    out = storage.job_dir(spark, "account_load", base, out)
+    pf = P.prepare(load_accounts_store(spark, base, out), parameters(spark, base))
     return _write(P.populations(pf.accounts), os.path.join(out, "populations"))
 
 
 def append_monthly_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Monthly attribution job over every institution.
+    """Monthly attribution job over every institution, from the tables as they are now.
 
     Writes the delivery catalogue, the merged lists (per institution and month), the merge
     history (only the months this run changed), the annotated dumps (per institution and dump
-    month), the output checks and the match statistics (JSON per institution). Returns the
-    statistics of the institutions whose latest dump passes the dump check.
+    month), the output checks and the match statistics (JSON per institution). Lists, dumps
+    and history of earlier runs stay in their folders; checks and statistics cover this run
+    alone. Returns the statistics of the institutions whose latest dump passes the dump check.
     """
-    out = storage.job_dir(spark, "append_monthly", out)
-    storage.dynamic_overwrite(spark)
-    a = attribution(spark, base)
+    out = storage.job_dir(spark, "append_monthly", base, out)
+    a = build_attribution(spark, base, store=True)
     _write(a.catalog, os.path.join(out, "catalog"))
     merged = _write(a.merged, os.path.join(out, "merged_lists"), ("client_id", "month"))
 
     summary_rows = A.merge_summary(a.list_files, a.keys, a.merged)
     history_path = os.path.join(out, "merge_history")
     seed = Tables(spark, base).merge_history.select(*A.HISTORY_COLUMNS)
-    stored = spark.read.schema(seed.schema).parquet(history_path) if os.path.exists(history_path) else seed
-    changed_months = summary_rows.select("month").distinct()
+    if not storage.exists(spark, history_path):
+        _write(seed, history_path, ("month",))
+    stored = spark.read.schema(seed.schema).parquet(history_path)
+    changed_months = summary_rows.select("month").distinct().withColumnRenamed("month", "changed")
     upserted = A.upsert_history(stored, summary_rows)
-    upserted = upserted.join(
-        changed_months.withColumnRenamed("month", "changed"), F.col("month").eqNullSafe(F.col("changed")), "left_semi"
-    )
-    upserted = upserted.checkpoint()
-    if not os.path.exists(history_path):
-        stored.write.mode("overwrite").partitionBy("month").parquet(history_path)
-    upserted.write.mode("overwrite").partitionBy("month").parquet(history_path)
+    _write(upserted.join(changed_months, F.col("month").eqNullSafe(F.col("changed")), "left_semi"), history_path, ("month",))
 
     latest = cat.latest_dump_file(a.catalog).filter(F.col("client_id").isNotNull())
     passing = latest.join(a.dump_checks.filter(F.col("status") != "error").select("file_id"), "file_id", "left_semi")
-    months = cat.latest_dump_file(a.catalog).select("client_id", "dump_month")
-    annotated = a.annotated.join(months, "client_id", "left").withColumn(
-        "dump_month", F.coalesce("dump_month", F.lit("unknown"))
-    )
-    annotated = _write(annotated, os.path.join(out, "annotated_dumps"), ("client_id", "dump_month"))
+    months = latest.select("client_id", F.coalesce("dump_month", F.lit("unknown")).alias("dump_month"))
+    annotated = _write(a.annotated.join(months, "client_id", "left"), os.path.join(out, "annotated_dumps"), ("client_id", "dump_month"))
     _write(A.output_validation(annotated), os.path.join(out, "output_checks"))
-    stats = A.match_statistics(annotated, merged.join(
-        A.newest_list_month(merged).withColumnRenamed("list_month", "month"), ["client_id", "month"], "left_semi"
-    ).select("client_id", "acct_hash", "source"))
-    stats = stats.join(passing.select("client_id"), "client_id", "left_semi")
+    newest = A.newest_list_month(merged).withColumnRenamed("list_month", "month")
+    lookup = merged.join(newest, ["client_id", "month"], "left_semi").select("client_id", "acct_hash", "source")
+    stats = A.match_statistics(annotated, lookup).join(passing.select("client_id"), "client_id", "left_semi")
+    stats = _write(stats, os.path.join(out, "match_statistics_table"))
     stats.write.mode("overwrite").partitionBy("client_id").json(os.path.join(out, "match_statistics"))
-    return _write(stats, os.path.join(out, "match_statistics_table"))
+    return stats
 
 
 def referral_scoring_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -117,8 +113,7 @@ def referral_scoring_run(spark: SparkSession, base: str, out: str | None = None)
 
     Returns the stored referrer scores.
     """
-    out = storage.job_dir(spark, "referral_scoring", out)
-    storage.dynamic_overwrite(spark)
+    out = storage.job_dir(spark, "referral_scoring", base, out)
     cleaned = _write(R.clean_referrals(Tables(spark, base).referrals), os.path.join(out, "referrals_clean"), ("client_id",))
     rows = R.with_referrer(cleaned)
     gaps = _write(R.referral_gaps(rows), os.path.join(out, "referral_bursts"), ("client_id",))
@@ -136,6 +131,7 @@ def referral_scoring_run(spark: SparkSession, base: str, out: str | None = None)
 PACK = {
     "total_ics": (summary.total_ics, "category"),
     "open_ics": (summary.open_ics, "category"),
+    "ics_by_status": (summary.ics_by_status, "stat_code"),
     "open_by_product": (summary.open_by_product, "prod_code"),
     "open_by_debit": (summary.open_by_debit, "debit"),
     "debit_by_product": (summary.debit_by_product, "prod_code"),
@@ -208,29 +204,20 @@ PACK = {
 }
 
 
-def _store_report(name: str, report: DataFrame, out: str) -> tuple[str, int, bool]:
-    """Count one report and, when it has rows, store it partitioned by institution."""
-    rows = report.count()
-    if rows:
-        report.write.mode("overwrite").partitionBy("client_id").parquet(os.path.join(out, name))
-    return name, rows, rows > 0
-
-
 def _run_pack(spark: SparkSession, base: str, out: str | None, parallel: int) -> tuple[str, list[tuple]]:
-    out = storage.job_dir(spark, "report_pack", out)
-    storage.dynamic_overwrite(spark)
+    out = storage.job_dir(spark, "report_pack", base, out)
     pf = portfolio(spark, base)
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = [pool.submit(_store_report, name, query.report(pf), out) for name, (query, _) in PACK.items()]
+        futures = [pool.submit(_store_report, name, query.report(pf) if hasattr(query, "report") else query(spark, base), out) for name, (query, _) in PACK.items()]
         results = [f.result() for f in futures]
     return out, results
 
 
 def _store_report(name: str, report: DataFrame, out: str) -> tuple[str, int, bool, str]:
-    """Count one report and, when it has rows, store it partitioned by institution."""
+    """Count one report and, when it has rows, store it."""
     rows = report.count()
     if rows:
-        report.write.mode("overwrite").partitionBy("client_id").parquet(os.path.join(out, name))
+        report.write.mode("overwrite").parquet(os.path.join(out, name))
     return name, rows, rows > 0, report.schema.json()
 
 
@@ -243,7 +230,7 @@ def report_pack(spark: SparkSession, base: str, out: str | None = None, parallel
     """Run every portfolio report for every institution; store each non-empty one.
 
     All reports read the accounts prepared once for the session. Each report becomes its own
-    Parquet dataset ``<out>/<report>`` partitioned by institution; up to ``parallel`` report
+    Parquet dataset ``<out>/<report>``; up to ``parallel`` report
     jobs are submitted at once so small reports keep the cluster busy. Without ``out`` the
     pack goes below the shared folder, once per session and input folder. Returns one row
     per report: name, rows and whether it was stored.
@@ -253,9 +240,9 @@ def report_pack(spark: SparkSession, base: str, out: str | None = None, parallel
 
 
 def preview(report: DataFrame, label: str | None, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """At most ``rows`` rows of a report per institution, plus all of its Total rows.
+    """At most ``rows`` rows of a report per institution, its Total rows before any others.
 
-    Rows are taken in the order of the report's first measure, largest first (ties by the
+    The other rows are taken in the order of the report's first measure, largest first (ties by the
     remaining columns), so the preview shows the biggest groups.
     """
     keys = ["client_id"]
@@ -263,11 +250,8 @@ def preview(report: DataFrame, label: str | None, rows: int = PREVIEW_ROWS) -> D
     is_total = F.col(label).isin("Total", "Total Open") if label else F.lit(False)
     order = [F.col(measures[0]).desc_nulls_last()] if measures else []
     order += [F.col(c).asc_nulls_last() for c in report.columns if c not in keys]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = report.withColumn("_total", is_total).withColumn(
-        "_n", F.row_number().over(w.partitionBy(*keys, "_total"))
-    )
-    return ranked.filter(F.col("_total") | (F.col("_n") <= rows)).drop("_total", "_n")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.coalesce(is_total, F.lit(False)).desc(), *order))
+    return report.withColumn("_n", rank).filter(F.col("_n") <= rows).drop("_n")
 
 
 def report_preview(spark: SparkSession, base: str) -> DataFrame:

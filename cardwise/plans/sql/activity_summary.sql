@@ -1,6 +1,6 @@
-, g AS (SELECT client_id, count(*) AS n, count_if(active) AS a, coalesce(sum(total_swipes), 0) AS sw,
+, g AS (SELECT client_id, count(file_id) AS n, coalesce(count_if(active), 0) AS a, coalesce(sum(total_swipes), 0) AS sw,
     coalesce(sum(total_spend), 0) AS sp, sum(curr_bal) AS bal, coalesce(sum(curr_bal) FILTER (WHERE active), 0) AS abal
-  FROM acc WHERE p_debit GROUP BY client_id)
+  FROM (SELECT DISTINCT client_id FROM acc) c LEFT JOIN (SELECT * FROM acc WHERE p_debit) d USING (client_id) GROUP BY client_id)
 SELECT client_id, metric, value FROM g,
   LATERAL (VALUES
     ('accounts', n::DOUBLE), ('active', a::DOUBLE),

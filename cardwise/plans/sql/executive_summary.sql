@@ -29,5 +29,5 @@ SELECT h.client_id, n_ics::BIGINT AS ics_count, penetration, n_open::BIGINT AS o
   coalesce(round_even(100.0 * per.fast / per.n, 2), 0) AS fast_pct, coalesce(round_even(100.0 * per.never / per.n, 2), 0) AS never_pct,
   coalesce(per.never, 0)::BIGINT AS never_count,
   CASE WHEN penetration >= 70 THEN 'green' WHEN penetration >= 50 THEN 'yellow' ELSE 'red' END AS penetration_grade,
-  CASE WHEN active_rate >= 50 THEN 'green' WHEN active_rate >= 30 THEN 'yellow' ELSE 'red' END AS active_grade
+  CASE WHEN n_debit = 0 THEN 'gray' WHEN active_rate >= 50 THEN 'green' WHEN active_rate >= 30 THEN 'yellow' ELSE 'red' END AS active_grade
 FROM h LEFT JOIN per USING (client_id)

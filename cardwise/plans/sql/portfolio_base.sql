@@ -24,9 +24,9 @@ catalog AS (
 ),
 cur AS (
   SELECT file_id, client_id FROM (
-    SELECT file_id, client_id, month, max(month) OVER (PARTITION BY client_id) AS newest
+    SELECT file_id, client_id, month, is_latest, max(month) OVER (PARTITION BY client_id) AS newest
     FROM catalog WHERE kind = 'dump' AND client_id IS NOT NULL)
-  WHERE month = newest
+  WHERE month = newest OR (newest IS NULL AND is_latest)
 ),
 drows AS (
   SELECT * FROM dump_rows WHERE file_id IN (SELECT file_id FROM cur)

@@ -71,13 +71,14 @@ def latest_files(catalog: DataFrame, kind: str) -> DataFrame:
 def current_dump_files(catalog: DataFrame) -> DataFrame:
     """Each institution's current dump files: dump files whose month is its greatest.
 
-    A file without a month never counts as current. Returns ``file_id, client_id, dump_month``.
+    An institution whose dump files all lack a month has its newest one. Returns
+    ``file_id, client_id, dump_month``.
     """
     dumps = catalog.filter((F.col("kind") == "dump") & F.col("client_id").isNotNull())
     newest = F.max("month").over(Window.partitionBy("client_id"))
     return (
         dumps.withColumn("dump_month", newest)
-        .filter(F.col("month") == F.col("dump_month"))
+        .filter((F.col("month") == F.col("dump_month")) | (F.col("dump_month").isNull() & F.col("is_latest")))
         .select("file_id", "client_id", "dump_month")
     )
 

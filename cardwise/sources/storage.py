@@ -7,6 +7,7 @@ local session without a configured folder gets a fresh scratch folder of its own
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -31,14 +32,15 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def job_dir(spark: SparkSession, job: str, out: str | None = None) -> str:
-    """Output folder of a job: ``out`` when given, else ``<shared folder>/cardwise/<job>``."""
-    return out or os.path.join(shared_dir(spark), "cardwise", job)
+def job_dir(spark: SparkSession, job: str, base: str, out: str | None = None) -> str:
+    """Output folder of a job: ``out`` when given, else one below the shared folder for the input ``base``."""
+    return out or os.path.join(shared_dir(spark), "cardwise", job, hashlib.sha256(base.encode()).hexdigest()[:16])
 
 
-def dynamic_overwrite(spark: SparkSession) -> None:
-    """Make partitioned overwrites replace only the partitions a write touches."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark can read."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
 def stash(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:

@@ -32,7 +32,6 @@ LINE_COLUMNS = ("file_id", "line_no", "acct_key", "holder_name", "list_status")
 
 def merge_batch(spark: SparkSession, new_lines: DataFrame, deliveries: DataFrame, out: str) -> None:
     """Fold one batch of new list lines into the stored lines, merged lists and summary."""
-    storage.dynamic_overwrite(spark)
     lines_path = os.path.join(out, "list_lines")
     new_lines.select(*LINE_COLUMNS).write.mode("append").partitionBy("file_id").parquet(lines_path)
     lines = spark.read.parquet(lines_path)
@@ -42,9 +41,9 @@ def merge_batch(spark: SparkSession, new_lines: DataFrame, deliveries: DataFrame
     month_files = files.join(touched, ["client_id", "month"], "left_semi")
     keys = A.list_keys(lines, month_files)
     merged = A.merge_lists(keys).filter(F.col("month").isNotNull())
-    merged.write.mode("overwrite").partitionBy("client_id", "month").parquet(os.path.join(out, "merged_lists"))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("client_id", "month").parquet(os.path.join(out, "merged_lists"))
     summary = A.merge_summary(month_files, keys, A.merge_lists(keys)).filter(F.col("month").isNotNull())
-    summary.write.mode("overwrite").partitionBy("month", "client_id").parquet(os.path.join(out, "merge_summary"))
+    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "client_id").parquet(os.path.join(out, "merge_summary"))
 
 
 def start_list_merging(

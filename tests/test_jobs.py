@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from cardwise.operators import attribution as A
 from cardwise.plans import attribution, jobs, loading
 from cardwise.sources.tables import Tables
@@ -67,5 +69,25 @@ def test_preview_keeps_totals_and_caps_rows(spark):
     per = {}
     for r in got:
         per.setdefault(r.client_id, []).append(r.branch)
-    assert len(per["1000"]) == 13 and "Total" in per["1000"] and "b19" in per["1000"] and "b00" not in per["1000"]
+    assert len(per["1000"]) == 12 and "Total" in per["1000"] and "b19" in per["1000"] and "b00" not in per["1000"]
     assert sorted(per["1001"]) == ["Total", "b1"]
+
+
+def test_statistics_cover_only_the_dumps_of_their_run(spark, data_root):
+    """Two different months in one folder: counts do not add up, and earlier history stays."""
+    base, later = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="later-")
+    out = "file:" + tempfile.mkdtemp(prefix="append-")
+    for name in ("dump_rows", "list_rows", "merge_history"):
+        os.symlink(os.path.join(base, f"{name}.parquet"), os.path.join(later, f"{name}.parquet"))
+    deliveries = Tables(spark, base).deliveries
+    gone = F.col("file_name").startswith("1001")
+    moved = deliveries.where(~gone).withColumn("file_name", F.regexp_replace("file_name", r"2026\.01", "2026.02"))
+    moved.write.parquet(os.path.join(later, "deliveries.parquet"))
+    first = {r.client_id: r for r in jobs.append_monthly_run(spark, base, out).collect()}
+    history = spark.read.schema(HISTORY).parquet(os.path.join(out, "merge_history")).where("client_id = '1001'")
+    kept = rows(history.select(*HISTORY_COLUMNS))
+    second = {r.client_id: r for r in jobs.append_monthly_run(spark, later, out).collect()}
+    assert set(second) == set(first) - {"1001"}
+    assert all(second[c].dump_rows == first[c].dump_rows for c in second)
+    again = spark.read.schema(HISTORY).parquet(os.path.join(out, "merge_history")).where("client_id = '1001'")
+    assert rows(again.select(*HISTORY_COLUMNS)) == kept
