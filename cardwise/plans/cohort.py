@@ -19,7 +19,7 @@ def _cohort(pf: Portfolio) -> DataFrame:
     return M.with_milestones(pf.accounts.filter(F.col("p_cohort")))
 
 
-def _cohort_groups(pf: Portfolio, with_amounts: bool) -> DataFrame:
+def _cohort_groups(pf: Portfolio, with_amounts: bool, keys: tuple[str, ...] = (CLIENT, "open_month")) -> DataFrame:
     aggs = [F.count(F.lit(1)).cast("bigint").alias("cohort_size"), F.sum("curr_bal").alias("bal_sum")]
     for k in KS:
         aggs += [
@@ -28,7 +28,7 @@ def _cohort_groups(pf: Portfolio, with_amounts: bool) -> DataFrame:
         ]
         if with_amounts:
             aggs += [F.sum(f"sw_{k}").alias(f"s_{k}"), F.sum(f"sp_{k}").alias(f"p_{k}")]
-    return _cohort(pf).groupBy(CLIENT, "open_month").agg(*aggs)
+    return _cohort(pf).groupBy(*keys).agg(*aggs)
 
 
 @portfolio_report
@@ -47,6 +47,17 @@ def cohort_activation(pf: Portfolio) -> DataFrame:
 
 
 
+@portfolio_report
+def activation_by_channel_cohort(pf: Portfolio) -> DataFrame:
+    """Milestone activation of each opening-month cohort, direct mail beside referral."""
+    g = _cohort_groups(pf, with_amounts=False, keys=(CLIENT, "source", "open_month")).filter(F.col("source").isin("DM", "REF"))
+    cols = [CLIENT, F.col("source").alias("channel"), "open_month", "cohort_size"]
+    for k in KS:
+        active = F.when(F.col(f"o_{k}"), F.col(f"a_{k}"))
+        cols += [active.alias(f"active_{k}"), F.when(F.col(f"o_{k}"), pct(F.col(f"a_{k}"), F.col("cohort_size"))).alias(f"activation_{k}")]
+    return g.select(*cols)
+
+
 @portfolio_report
 def cohort_milestones(pf: Portfolio) -> DataFrame:
     """Cohort activation plus mean swipes and spend at each milestone."""
@@ -156,6 +167,7 @@ def branch_activation(pf: Portfolio) -> DataFrame:
 
 # Queries of this module, by function name.
 QUERIES = (
+    "activation_by_channel_cohort",
     "cohort_activation",
     "cohort_heatmap",
     "cohort_milestones",

@@ -136,6 +136,7 @@ PACK = {
     "open_by_debit": (summary.open_by_debit, "debit"),
     "debit_by_product": (summary.debit_by_product, "prod_code"),
     "debit_by_branch": (summary.debit_by_branch, "branch"),
+    "branch_product_matrix": (summary.branch_product_matrix, "branch"),
     "penetration_by_branch": (summary.penetration_by_branch, "branch"),
     "ics_by_source": (summary.ics_by_source, "source"),
     "source_by_status": (summary.source_by_status, "source"),
@@ -177,6 +178,7 @@ PACK = {
     "branch_performance_index": (activity.branch_performance_index, None),
     "product_performance": (activity.product_performance, "prod_code"),
     "cohort_activation": (cohort.cohort_activation, None),
+    "activation_by_channel_cohort": (cohort.activation_by_channel_cohort, None),
     "cohort_heatmap": (cohort.cohort_heatmap, None),
     "cohort_milestones": (cohort.cohort_milestones, None),
     "activation_summary": (cohort.activation_summary, None),

@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwise.plans import activity, attribution, channel, cohort, executive, health, jobs, loading, persona, referrals, summary
+from cardwise.plans import activity, attribution, channel, cohort, executive, health, insight, jobs, loading, persona, referrals, summary
 
-MODULES = (loading, summary, channel, activity, cohort, persona, executive, health, attribution, referrals, jobs)
+MODULES = (loading, summary, channel, activity, cohort, persona, executive, health, attribution, referrals, insight, jobs)
 
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

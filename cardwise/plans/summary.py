@@ -144,6 +144,19 @@ def debit_by_branch(pf: Portfolio) -> DataFrame:
     return _debit_crosstab(pf, "branch")
 
 
+@portfolio_report
+def branch_product_matrix(pf: Portfolio) -> DataFrame:
+    """Open programme accounts by branch and product, with the debit share of every cell and total."""
+    keys = [CLIENT, "branch", "prod_code"]
+    cells = pf.accounts.filter(in_open()).groupBy(*keys).agg(F.count("*").alias("total"), F.count_if("has_debit").alias("with_debit"))
+    grid = cells.select(CLIENT, "branch").distinct().join(cells.select(CLIENT, "prod_code").distinct(), CLIENT)
+    grid = grid.join(cells, keys, "left").fillna(0, ["total", "with_debit"])
+    parts = [grid, grid.withColumn("prod_code", F.lit(TOTAL)), grid.withColumn("branch", F.lit(TOTAL)), grid.withColumns({"branch": F.lit(TOTAL), "prod_code": F.lit(TOTAL)})]
+    summed = [p.groupBy(*keys).agg(*(F.sum(c).cast("bigint").alias(c) for c in ("total", "with_debit"))) for p in parts]
+    every = summed[0].unionByName(summed[1]).unionByName(summed[2]).unionByName(summed[3])
+    return every.withColumn("pct_debit", pct(F.col("with_debit"), F.col("total")))
+
+
 @portfolio_report
 def penetration_by_branch(pf: Portfolio) -> DataFrame:
     """Programme penetration of all accounts by branch."""
@@ -330,6 +343,7 @@ def balance_trajectory(pf: Portfolio) -> DataFrame:
 
 # Queries of this module, by function name.
 QUERIES = (
+    "branch_product_matrix",
     "total_ics",
     "open_ics",
     "ics_by_status",

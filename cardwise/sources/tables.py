@@ -20,6 +20,7 @@ TABLES = (
     "referrals",
     "institutions",
     "code_labels",
+    "account_hashes",
 )
 
 
