@@ -21,12 +21,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SHORT_WORD = 256
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 CACHED_LENGTH = 48
 NO_MERGE = 1 << 40
 FILE_NAME = "byte_bpe_50k.json"
@@ -161,6 +162,12 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 _CODECS: dict[str, Codec] = {}
 
 
+def _codec(name: str, shared: Broadcast) -> Codec:
+    if name not in _CODECS:
+        _CODECS[name] = Codec(shared.value)
+    return _CODECS[name]
+
+
 def _converted(docs: DataFrame, column: str, result: str, kind: pa.DataType, method: str, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with ``column`` replaced by ``result``, converted row by row inside Arrow batches."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -168,9 +175,7 @@ def _converted(docs: DataFrame, column: str, result: str, kind: pa.DataType, met
     name = vocabulary.name
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _CODECS:
-            _CODECS[name] = Codec(shared.value)
-        change, empty = getattr(_CODECS[name], method), "" if method == "encode" else b""
+        change, empty = getattr(_codec(name, shared), method), "" if method == "encode" else b""
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
@@ -195,25 +200,32 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", text
     return _converted(docs, tokens, text, pa.string(), "decode", vocabulary)
 
 
-def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def tokenized(docs: DataFrame, vocabulary: Vocabulary, keep_tokens: bool = True) -> DataFrame:
     """Token ids of every document and digests that pin them and their decoded text.
 
     One row per row of ``docs``: doc_id, n_tokens, ids_sha256 (of the packed ids),
-    decoded_sha256 (of the decoded text in UTF-8) and tokens (the packed ids).
+    decoded_sha256 (of the decoded text in UTF-8) and, if kept, tokens (the packed ids). Texts
+    are encoded and decoded in one pass, so a task needs one Python worker.
     """
-    digested = encode(docs.select("doc_id", "text"), vocabulary).select(
-        "doc_id",
-        (F.length("tokens") / 4).cast("long").alias("n_tokens"),
-        F.sha2("tokens", 256).alias("ids_sha256"),
-        "tokens",
-        F.col("tokens").alias("packed"),
-    )
-    return decode(digested, vocabulary, tokens="packed", text="decoded").select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "tokens"
-    )
+    shared, name = docs.sparkSession.sparkContext.broadcast(vocabulary), vocabulary.name
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", tokens binary" * keep_tokens
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.binary()][: 4 + keep_tokens]
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(name, shared)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                rows = []
+                for doc_id, text in zip(*(column.slice(start, 1000) for column in batch.columns)):
+                    packed = codec.encode(text.as_py() or "")
+                    digests = (hashlib.sha256(x).hexdigest() for x in (packed, codec.decode(packed).encode()))
+                    rows.append((doc_id.as_py(), len(packed) // 4, *digests, packed)[: len(types)])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+    return docs.select("doc_id", "text").mapInArrow(convert, schema)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every text of ``documents``: token counts and digests per document."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return tokenized(docs, load_vocabulary()).drop("tokens")
+    return tokenized(spark.read.parquet(f"{folder}/documents.parquet"), load_vocabulary(), keep_tokens=False)

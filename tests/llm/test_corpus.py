@@ -54,6 +54,8 @@ def test_bpe_equals_the_tokenizers_library(spark, odd, none):
     assert len(rows) == 11
     assert {r["doc_id"]: r["decoded_sha256"] for r in rows} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(ODD_TEXTS)}
     assert bpe.tokenized(none, bpe.load_vocabulary()).count() == 0
+    back = bpe.decode(bpe.encode(odd.select("doc_id", "text"), bpe.load_vocabulary()), bpe.load_vocabulary())
+    assert {(r["doc_id"], r["text"]) for r in back.collect()} == {(i, t or "") for i, t in enumerate(ODD_TEXTS)}
 
 
 def test_chat_marks_parts_and_restores_texts(spark):
