@@ -8,8 +8,11 @@ as the posterior probability that its similarity reaches the threshold falls und
 What survives is verified on the full shingle sets, unless it is already known to hang
 together.
 
-A large group is split into chunks; every task compares two of them and returns only how their
-documents hang together, so neither a task nor the output grows with the square of a group.
+A large group is dealt at random to chunks, and a few of its documents go to every chunk. Tasks
+compare the documents of one chunk and return only how they hang together, so most of a group of
+near copies is one component after work that grows with its size, not with its square. What that
+leaves apart is settled exactly: in every band bucket whose documents lie in several components,
+the documents outside the largest one are compared with all of the others.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.llm.components import components
@@ -32,7 +35,9 @@ THRESHOLD_PERCENT = 80
 STEP = 16
 COMPARED = 128
 MISS = 1e-6
-LEAST_CHUNK, MOST_CHUNK, CHUNKS = 64, 2048, 32
+CHUNK = 256
+#: How many documents of a large group, on average, go to all of its chunks.
+BRIDGES = 8
 
 _SEEDS = mix64(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = ((_SEEDS >> np.uint64(32)).astype(np.uint32) | np.uint32(1))[:, None]
@@ -83,16 +88,17 @@ def least_matches(percent: int) -> list[int]:
     return needed
 
 
-def _linked(ids: list[int], sets: list[np.ndarray], chunks: np.ndarray, needed: list[int], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that say which documents of two chunks (or one) hang together."""
+def _linked(sides: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], needed: list[int], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between components (``parts``) whose documents reach the threshold.
+
+    Documents of side 1 are compared with those of side 0; if there is one side only, all are
+    compared with each other. Pairs within a component are left out.
+    """
     signatures = np.stack([signature(s)[:COMPARED] for s in sets])
-    left, right = np.flatnonzero(chunks == chunks[0]), np.flatnonzero(chunks != chunks[0])
-    if len(right):
-        a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
-    else:
-        a, b = np.triu_indices(len(ids), 1)
+    left, right = np.flatnonzero(sides == 1), np.flatnonzero(sides == 0)
+    a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij")) if len(left) else np.triu_indices(len(sets), 1)
     sizes = np.array([len(s) for s in sets])
-    fit = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+    fit = (parts[a] != parts[b]) & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
     a, b = a[fit], b[fit]
     matches = np.zeros(len(a), int)
     for step, least in enumerate(needed):
@@ -100,43 +106,90 @@ def _linked(ids: list[int], sets: list[np.ndarray], chunks: np.ndarray, needed:
         matches += (signatures[a, part] == signatures[b, part]).sum(1)
         stay = matches >= least
         a, b, matches = a[stay], b[stay], matches[stay]
-    root = list(range(len(ids)))
+    names = parts.tolist()
+    root = {name: name for name in names}
 
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
+    def find(name: int) -> int:
+        while root[name] != name:
+            root[name] = root[root[name]]
+            name = root[name]
+        return name
 
     for i in np.argsort(-matches, kind="stable").tolist():
-        one, other = find(int(a[i])), find(int(b[i]))
+        one, other = find(names[a[i]]), find(names[b[i]])
         if one != other:
             x, y = sets[a[i]], sets[b[i]]
             both = len(np.intersect1d(x, y, assume_unique=True))
             if 100 * both >= percent * (len(x) + len(y) - both):
                 root[one] = other
-    return ((ids[i], ids[find(i)]) for i in range(len(ids)) if find(i) != i)
+    return ((name, find(name)) for name in root if find(name) != name)
 
 
-def _verified(candidates: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within the chunk pairs of (task, chunk, doc_id, shingles), whose tasks lie together."""
+def _verified(placed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components, from (bucket, row, col, side, part, shingles).
+
+    The documents that share a bucket, row and col are compared in one task.
+    """
     needed = least_matches(percent)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for _, own in itertools.groupby(rows, key=lambda row: row[:3]):
-            _, _, _, chunks, ids, sets = zip(*own)
-            links = list(_linked(list(ids), [np.frombuffer(s, np.uint64) for s in sets], np.array(chunks), needed, percent))
+            _, _, _, sides, parts, sets = zip(*own)
+            links = list(_linked(np.array(sides), np.array(parts), [np.frombuffer(s, np.uint64) for s in sets], needed, percent))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*links) if links else ((), ()))], names=["a", "b"])
 
-    return candidates.mapInArrow(verify, "a long, b long")
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = placed.repartition(tasks, "bucket", "row", "col").sortWithinPartitions("bucket", "row", "col")
+    return together.select("bucket", "row", "col", "side", "part", "shingles").mapInArrow(verify, "a long, b long")
 
 
-def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shingler = Shingler()
-    for batch in batches:
-        sets = pa.array([s.tobytes() for s in shingler(batch.column(3))], pa.binary())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], sets], names=["doc_id", "group", "chunks", "shingles"])
+def _with_shingles(found: DataFrame) -> DataFrame:
+    """``found`` with its last column, the text, replaced by the packed hashes of its shingles."""
+    names = [*found.columns[:-1], "shingles"]
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for batch in batches:
+            sets = pa.array([s.tobytes() for s in shingler(batch.column(len(names) - 1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets], names=names)
+
+    return found.mapInArrow(shingle, found.select(*names[:-1], F.lit(b"").alias("shingles")).schema)
+
+
+def _chunks(size: str) -> Column:
+    return F.ceil(F.col(size) / CHUNK)
+
+
+def _within_chunks(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links found by comparing the documents of every chunk of a group."""
+    found = _with_shingles(texts.join(members, "doc_id").select("doc_id", "group", "size", "text"))
+    everywhere = F.pmod(F.xxhash64("doc_id", F.lit("bridge")), F.col("size")) < BRIDGES
+    own = F.pmod(F.xxhash64("doc_id"), _chunks("size"))
+    chunks = F.when(everywhere, F.sequence(F.lit(0).cast("long"), _chunks("size") - 1)).otherwise(F.array(own))
+    placed = found.select(F.col("group").alias("bucket"), F.explode(chunks).alias("row"), "doc_id", "shingles")
+    return _verified(placed.select("*", F.lit(0).alias("col"), F.lit(0).alias("side"), F.col("doc_id").alias("part")), percent)
+
+
+def _across_chunks(texts: DataFrame, places: DataFrame, percent: int) -> DataFrame | None:
+    """Links between the components that still meet in a band bucket; None if none meet.
+
+    ``places`` holds doc_id, band and part, the component of the document so far.
+    """
+    counts = places.groupBy("band", "part").agg(F.count("*").alias("n"))
+    buckets = counts.groupBy("band").agg(F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("others"), F.max_by("part", F.struct("n", "part")).alias("main"))
+    buckets = storage.stash(buckets.where("others > 0"), "open_bands")
+    if buckets.isEmpty():
+        return None
+    # A document lies in at most one bucket for each band, so the list of its places is short.
+    place = F.struct("band", (F.col("part") != F.col("main")).alias("other"), _chunks("size").alias("rows"), _chunks("others").alias("cols"))
+    placed = places.join(buckets, "band").groupBy("doc_id").agg(F.first("part").alias("part"), F.collect_list(place).alias("places"))
+    found = _with_shingles(texts.join(placed, "doc_id").select("doc_id", "part", "places", "text"))
+    found = found.select("doc_id", "part", "shingles", F.inline("places"))
+    all_of = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    as_any = found.withColumn("row", F.pmod(F.xxhash64("doc_id"), F.col("rows"))).withColumn("col", all_of("cols")).withColumn("side", F.lit(0))
+    as_other = found.where("other").withColumn("row", all_of("rows")).withColumn("col", F.pmod(F.xxhash64("doc_id"), F.col("cols"))).withColumn("side", F.lit(1))
+    return _verified(as_any.unionByName(as_other).withColumnRenamed("band", "bucket"), percent)
 
 
 def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -153,24 +206,16 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot != last").drop("last")
     shared = storage.stash(shared, "bands")
     groups = components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
-    size = F.greatest(F.lit(LEAST_CHUNK), F.least(F.lit(MOST_CHUNK), F.ceil(F.col("size") / CHUNKS)))
     sizes = storage.stash(groups.groupBy("component").agg(F.count("*").alias("size")), "sizes")
-    members = groups.join(sizes, "component").select(
-        F.col("id").alias("doc_id"), F.col("component").alias("group"), F.ceil(F.col("size") / size).cast("int").alias("chunks")
-    )
-    found = docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "group", "chunks", "text")
-    chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paired = (
-        found.mapInArrow(_with_shingles, "doc_id long, group long, chunks int, shingles binary")
-        .withColumn("chunk", chunk)
-        .withColumn("other", other)
-        .select("group", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "doc_id", "shingles")
-        .repartition(tasks, "group", "low", "high")
-        .sortWithinPartitions("group", "low", "high", "chunk", "doc_id")
-    )
-    linked = components(_verified(paired, percent)).select(F.col("id").alias("first_id"), "component")
+    members = groups.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("group"), "size")
+    texts = docs.select("doc_id", "text")
+    linked = components(_within_chunks(texts, members, percent))
+    large = members.where(F.col("size") > CHUNK).select("doc_id").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    places = bands.join(shared, "band", "left_semi").join(large, "doc_id").select("doc_id", "band", F.coalesce("component", "doc_id").alias("part"))
+    more = _across_chunks(texts, places, percent)
+    if more is not None:
+        linked = components(linked.toDF("a", "b").union(more))
+    linked = linked.select(F.col("id").alias("first_id"), "component")
     known = classes.join(linked, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component"))
     known = storage.stash(known, "classes")
     return sets.join(known, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

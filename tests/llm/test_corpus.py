@@ -151,6 +151,19 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, odd, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    """Chains of slowly changing texts, split into tiny chunks without bridges, stay whole."""
+    monkeypatch.setattr(near_duplicates, "CHUNK", 4)
+    monkeypatch.setattr(near_duplicates, "BRIDGES", 0)
+    texts = []
+    for text, fresh in zip(sentences(8, 3, 150), sentences(9, 3, 150)):
+        old, new = text.split(), fresh.split()
+        texts += [" ".join(new[: 6 * step] + old[6 * step :]) for step in range(25)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, 85).collect()}
+    assert found == {i: i // 25 * 25 for i in range(75)}
+
+
 def test_shingles_do_not_depend_on_slices():
     texts = [*ODD_TEXTS, *sentences(3, 50), "long " * 100_000]
     together = list(Shingler()(pa.array(texts)))
