@@ -161,9 +161,8 @@ def _chunks(size: str) -> Column:
     return F.ceil(F.col(size) / CHUNK)
 
 
-def _within_chunks(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _within_chunks(found: DataFrame, percent: int) -> DataFrame:
     """Links found by comparing the documents of every chunk of a group."""
-    found = _with_shingles(texts.join(members, "doc_id").select("doc_id", "group", "size", "text"))
     everywhere = F.pmod(F.xxhash64("doc_id", F.lit("bridge")), F.col("size")) < BRIDGES
     own = F.pmod(F.xxhash64("doc_id"), _chunks("size"))
     chunks = F.when(everywhere, F.sequence(F.lit(0).cast("long"), _chunks("size") - 1)).otherwise(F.array(own))
@@ -171,7 +170,7 @@ def _within_chunks(texts: DataFrame, members: DataFrame, percent: int) -> DataFr
     return _verified(placed.select("*", F.lit(0).alias("col"), F.lit(0).alias("side"), F.col("doc_id").alias("part")), percent)
 
 
-def _across_chunks(texts: DataFrame, places: DataFrame, percent: int) -> DataFrame | None:
+def _across_chunks(large: DataFrame, places: DataFrame, percent: int) -> DataFrame | None:
     """Links between the components that still meet in a band bucket; None if none meet.
 
     ``places`` holds doc_id, band and part, the component of the document so far.
@@ -184,8 +183,7 @@ def _across_chunks(texts: DataFrame, places: DataFrame, percent: int) -> DataFra
     # A document lies in at most one bucket for each band, so the list of its places is short.
     place = F.struct("band", (F.col("part") != F.col("main")).alias("other"), _chunks("size").alias("rows"), _chunks("others").alias("cols"))
     placed = places.join(buckets, "band").groupBy("doc_id").agg(F.first("part").alias("part"), F.collect_list(place).alias("places"))
-    found = _with_shingles(texts.join(placed, "doc_id").select("doc_id", "part", "places", "text"))
-    found = found.select("doc_id", "part", "shingles", F.inline("places"))
+    found = large.join(placed, "doc_id").select("doc_id", "part", "shingles", F.inline("places"))
     all_of = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     as_any = found.withColumn("row", F.pmod(F.xxhash64("doc_id"), F.col("rows"))).withColumn("col", all_of("cols")).withColumn("side", F.lit(0))
     as_other = found.where("other").withColumn("row", all_of("rows")).withColumn("col", F.pmod(F.xxhash64("doc_id"), F.col("cols"))).withColumn("side", F.lit(1))
@@ -208,11 +206,13 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     groups = components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
     sizes = storage.stash(groups.groupBy("component").agg(F.count("*").alias("size")), "sizes")
     members = groups.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("group"), "size")
-    texts = docs.select("doc_id", "text")
-    linked = components(_within_chunks(texts, members, percent))
-    large = members.where(F.col("size") > CHUNK).select("doc_id").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    places = bands.join(shared, "band", "left_semi").join(large, "doc_id").select("doc_id", "band", F.coalesce("component", "doc_id").alias("part"))
-    more = _across_chunks(texts, places, percent)
+    found = docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "group", "size", "text")
+    found = storage.stash(_with_shingles(found), "members")
+    linked = components(_within_chunks(found, percent))
+    large = found.where(F.col("size") > CHUNK)
+    parts = large.select("doc_id").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    places = bands.join(parts, "doc_id").join(shared, "band", "left_semi").select("doc_id", "band", F.coalesce("component", "doc_id").alias("part"))
+    more = _across_chunks(large.select("doc_id", "shingles"), places, percent)
     if more is not None:
         linked = components(linked.toDF("a", "b").union(more))
     linked = linked.select(F.col("id").alias("first_id"), "component")
