@@ -72,8 +72,8 @@ def missing_required_columns(rows: DataFrame) -> DataFrame:
     return counts.select("file_id", "client_id", missing.alias("missing")).filter(F.size("missing") > 0)
 
 
-def clean_rows(rows: DataFrame) -> DataFrame:
-    """Typed, cleaned account rows (labels not yet applied)."""
+def clean_rows(rows: DataFrame, *others: str) -> DataFrame:
+    """Typed, cleaned account rows (labels not yet applied), with the columns ``others`` as they are."""
     return rows.select(
         "file_id",
         "line_no",
@@ -90,6 +90,7 @@ def clean_rows(rows: DataFrame) -> DataFrame:
         C.parse_date("date_closed").alias("date_closed"),
         C.parse_money("curr_bal").alias("curr_bal"),
         C.parse_money("avg_bal").alias("avg_bal"),
+        *others,
     )
 
 

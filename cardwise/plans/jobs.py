@@ -33,7 +33,7 @@ from cardwise.sources.tables import Tables
 PREVIEW_ROWS = 12
 
 
-def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet and return what was written.
 
     A partitioned write replaces only the partitions that ``df`` holds. The folder may then
@@ -56,11 +56,11 @@ def load_accounts_store(spark: SparkSession, base: str, out: str) -> AC.AccountD
     t = Tables(spark, base)
     current = cat.current_dump_files(cat.delivery_catalog(t.deliveries))
     lines = t.dump_rows.join(current.select("file_id"), "file_id", "left_semi")
-    skipped = _write(AC.missing_required_columns(lines), os.path.join(out, "skipped_files"))
+    skipped = write_table(AC.missing_required_columns(lines), os.path.join(out, "skipped_files"))
     data = AC.load_accounts(t.deliveries, t.dump_rows, t.dump_activity, t.code_labels, skipped)
     return AC.AccountData(
-        _write(data.accounts, os.path.join(out, "accounts"), ("client_id",)),
-        _write(data.file_windows, os.path.join(out, "file_windows"), ("client_id",)),
+        write_table(data.accounts, os.path.join(out, "accounts"), ("client_id",)),
+        write_table(data.file_windows, os.path.join(out, "file_windows"), ("client_id",)),
     )
 
 
@@ -68,7 +68,7 @@ def account_load_run(spark: SparkSession, base: str, out: str | None = None) ->
     """Load, clean and store every institution's current dump; return its populations."""
     out = storage.job_dir(spark, "account_load", base, out)
     pf = P.prepare(load_accounts_store(spark, base, out), parameters(spark, base))
-    return _write(P.populations(pf.accounts), os.path.join(out, "populations"))
+    return write_table(P.populations(pf.accounts), os.path.join(out, "populations"))
 
 
 def append_monthly_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -82,28 +82,28 @@ def append_monthly_run(spark: SparkSession, base: str, out: str | None = None) -
     """
     out = storage.job_dir(spark, "append_monthly", base, out)
     a = build_attribution(spark, base, store=True)
-    _write(a.catalog, os.path.join(out, "catalog"))
-    merged = _write(a.merged, os.path.join(out, "merged_lists"), ("client_id", "month"))
+    write_table(a.catalog, os.path.join(out, "catalog"))
+    merged = write_table(a.merged, os.path.join(out, "merged_lists"), ("client_id", "month"))
 
     summary_rows = A.merge_summary(a.list_files, a.keys, a.merged)
     history_path = os.path.join(out, "merge_history")
     seed = Tables(spark, base).merge_history.select(*A.HISTORY_COLUMNS)
     if not storage.exists(spark, history_path):
-        _write(seed, history_path, ("month",))
+        write_table(seed, history_path, ("month",))
     stored = spark.read.schema(seed.schema).parquet(history_path)
     changed_months = summary_rows.select("month").distinct().withColumnRenamed("month", "changed")
     upserted = A.upsert_history(stored, summary_rows)
-    _write(upserted.join(changed_months, F.col("month").eqNullSafe(F.col("changed")), "left_semi"), history_path, ("month",))
+    write_table(upserted.join(changed_months, F.col("month").eqNullSafe(F.col("changed")), "left_semi"), history_path, ("month",))
 
     latest = cat.latest_dump_file(a.catalog).filter(F.col("client_id").isNotNull())
     passing = latest.join(a.dump_checks.filter(F.col("status") != "error").select("file_id"), "file_id", "left_semi")
     months = latest.select("client_id", F.coalesce("dump_month", F.lit("unknown")).alias("dump_month"))
-    annotated = _write(a.annotated.join(months, "client_id", "left"), os.path.join(out, "annotated_dumps"), ("client_id", "dump_month"))
-    _write(A.output_validation(annotated), os.path.join(out, "output_checks"))
+    annotated = write_table(a.annotated.join(months, "client_id", "left"), os.path.join(out, "annotated_dumps"), ("client_id", "dump_month"))
+    write_table(A.output_validation(annotated), os.path.join(out, "output_checks"))
     newest = A.newest_list_month(merged).withColumnRenamed("list_month", "month")
     lookup = merged.join(newest, ["client_id", "month"], "left_semi").select("client_id", "acct_hash", "source")
     stats = A.match_statistics(annotated, lookup).join(passing.select("client_id"), "client_id", "left_semi")
-    stats = _write(stats, os.path.join(out, "match_statistics_table"))
+    stats = write_table(stats, os.path.join(out, "match_statistics_table"))
     stats.write.mode("overwrite").partitionBy("client_id").json(os.path.join(out, "match_statistics"))
     return stats
 
@@ -114,15 +114,15 @@ def referral_scoring_run(spark: SparkSession, base: str, out: str | None = None)
     Returns the stored referrer scores.
     """
     out = storage.job_dir(spark, "referral_scoring", base, out)
-    cleaned = _write(R.clean_referrals(Tables(spark, base).referrals), os.path.join(out, "referrals_clean"), ("client_id",))
+    cleaned = write_table(R.clean_referrals(Tables(spark, base).referrals), os.path.join(out, "referrals_clean"), ("client_id",))
     rows = R.with_referrer(cleaned)
-    gaps = _write(R.referral_gaps(rows), os.path.join(out, "referral_bursts"), ("client_id",))
-    scores = _write(R.referrer_scores(rows, gaps), os.path.join(out, "referrer_scores"), ("client_id",))
-    staff = _write(R.staff_multiplier(rows, scores), os.path.join(out, "staff_multiplier"), ("client_id",))
-    _write(R.household_network(rows), os.path.join(out, "household_network"), ("client_id",))
-    _write(R.top_by_score(scores, "referrer", "influence_score", 25), os.path.join(out, "top_referrers"))
-    _write(R.top_by_score(staff, "staff", "multiplier_score", 15), os.path.join(out, "top_staff"))
-    _write(scores.filter(F.col("bursts") > 2), os.path.join(out, "emerging_referrers"))
+    gaps = write_table(R.referral_gaps(rows), os.path.join(out, "referral_bursts"), ("client_id",))
+    scores = write_table(R.referrer_scores(rows, gaps), os.path.join(out, "referrer_scores"), ("client_id",))
+    staff = write_table(R.staff_multiplier(rows, scores), os.path.join(out, "staff_multiplier"), ("client_id",))
+    write_table(R.household_network(rows), os.path.join(out, "household_network"), ("client_id",))
+    write_table(R.top_by_score(scores, "referrer", "influence_score", 25), os.path.join(out, "top_referrers"))
+    write_table(R.top_by_score(staff, "staff", "multiplier_score", 15), os.path.join(out, "top_staff"))
+    write_table(scores.filter(F.col("bursts") > 2), os.path.join(out, "emerging_referrers"))
     return scores
 
 

@@ -34,6 +34,12 @@ def file_kind(file_name) -> F.Column:
     )
 
 
+def file_client(file_name: str) -> F.Column:
+    """Institution of a file: the four digits its name starts with, or null."""
+    lead = F.substring(file_name, 1, 4)
+    return F.when(lead.rlike(r"^[0-9]{4}$"), lead)
+
+
 def delivery_catalog(deliveries: DataFrame) -> DataFrame:
     """One row per delivered file: ``file_id, client_id, kind, month, is_latest``.
 
@@ -41,10 +47,9 @@ def delivery_catalog(deliveries: DataFrame) -> DataFrame:
     files of the same institution, kind and month; it is false for ``other`` files and for
     files with no institution.
     """
-    lead = F.substring("file_name", 1, 4)
     df = deliveries.select(
         "file_id",
-        F.when(lead.rlike(r"^[0-9]{4}$"), lead).alias("client_id"),
+        file_client("file_name").alias("client_id"),
         file_kind("file_name").alias("kind"),
         C.blank_to_null(F.regexp_extract("file_name", r"([0-9]{4}\.[0-9]{2})", 1)).alias("month"),
         "modified_at",

@@ -21,6 +21,8 @@ TABLES = (
     "institutions",
     "code_labels",
     "account_hashes",
+    "raw_files",
+    "raw_lines",
 )
 
 
