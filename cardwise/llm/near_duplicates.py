@@ -205,13 +205,15 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     shared = storage.stash(shared, "bands")
     groups = components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
     sizes = storage.stash(groups.groupBy("component").agg(F.count("*").alias("size")), "sizes")
-    members = groups.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("group"), "size")
+    # Stored, so that Spark knows their size and moves the texts and bands only where it must.
+    members = storage.stash(groups.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("group"), "size"), "groups")
     found = docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "group", "size", "text")
     found = storage.stash(_with_shingles(found), "members")
     linked = components(_within_chunks(found, percent))
     large = found.where(F.col("size") > CHUNK)
-    parts = large.select("doc_id").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    places = bands.join(parts, "doc_id").join(shared, "band", "left_semi").select("doc_id", "band", F.coalesce("component", "doc_id").alias("part"))
+    parts = members.where(F.col("size") > CHUNK).select("doc_id").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    parts = storage.stash(parts.select("doc_id", F.coalesce("component", "doc_id").alias("part")), "parts")
+    places = bands.join(parts, "doc_id").join(shared, "band", "left_semi").select("doc_id", "band", "part")
     more = _across_chunks(large.select("doc_id", "shingles"), places, percent)
     if more is not None:
         linked = components(linked.toDF("a", "b").union(more))
