@@ -12,7 +12,9 @@ A large group is dealt at random to chunks, and a few of its documents go to eve
 compare the documents of one chunk and return only how they hang together, so most of a group of
 near copies is one component after work that grows with its size, not with its square. What that
 leaves apart is settled exactly: in every band bucket whose documents lie in several components,
-the documents outside the largest one are compared with all of the others.
+the signatures of documents outside the largest one are compared with all others. Of the pairs
+that survive, the best one between any two components is verified first; the others only where
+the components are then still apart.
 """
 
 from __future__ import annotations
@@ -33,11 +35,14 @@ from cardwise.sources import storage
 BANDS, ROWS = 32, 8
 THRESHOLD_PERCENT = 80
 STEP = 16
-COMPARED = 128
 MISS = 1e-6
-CHUNK = 256
+#: Most documents, and most bytes of shingle hashes, that are compared at once on average.
+CHUNK = 64
+CHUNK_BYTES = 1 << 22
 #: How many documents of a large group, on average, go to all of its chunks.
 BRIDGES = 8
+#: Signatures on either side of one comparison of a band bucket.
+SIDE = 1024
 
 _SEEDS = mix64(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = ((_SEEDS >> np.uint64(32)).astype(np.uint32) | np.uint32(1))[:, None]
@@ -77,71 +82,70 @@ def least_matches(percent: int) -> list[int]:
     Beta(m + 1, n - m + 1); the pair stays while the part above the threshold exceeds ``MISS``.
     """
     grid = (np.arange(20_000) + 0.5) / 20_000
-    above, needed = grid >= percent / 100, []
-    for n in range(STEP, COMPARED + 1, STEP):
-        for m in range(n + 1):
+    above, needed, m = grid >= percent / 100, [], 0
+    for n in range(STEP, BANDS * ROWS + 1, STEP):
+        while m < n:
             log = m * np.log(grid) + (n - m) * np.log1p(-grid)
             density = np.exp(log - log.max())
             if density[above].sum() > MISS * density.sum():
                 break
+            m += 1
         needed.append(m)
     return needed
 
 
-def _linked(sides: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], needed: list[int], percent: int) -> Iterator[tuple[int, int]]:
-    """Links between components (``parts``) whose documents reach the threshold.
-
-    Documents of side 1 are compared with those of side 0; if there is one side only, all are
-    compared with each other. Pairs within a component are left out.
-    """
-    signatures = np.stack([signature(s)[:COMPARED] for s in sets])
-    left, right = np.flatnonzero(sides == 1), np.flatnonzero(sides == 0)
-    a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij")) if len(left) else np.triu_indices(len(sets), 1)
-    sizes = np.array([len(s) for s in sets])
-    fit = (parts[a] != parts[b]) & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
-    a, b = a[fit], b[fit]
+def _survivors(one: np.ndarray, other: np.ndarray, a: np.ndarray, b: np.ndarray, needed: list[int]) -> tuple[np.ndarray, ...]:
+    """Pairs (a, b) of rows of two signature tables that stay in to the end, and their matches."""
     matches = np.zeros(len(a), int)
     for step, least in enumerate(needed):
         part = slice(step * STEP, (step + 1) * STEP)
-        matches += (signatures[a, part] == signatures[b, part]).sum(1)
+        matches += (one[a, part] == other[b, part]).sum(1)
         stay = matches >= least
         a, b, matches = a[stay], b[stay], matches[stay]
-    names = parts.tolist()
-    root = {name: name for name in names}
+    return a, b, matches
+
 
-    def find(name: int) -> int:
-        while root[name] != name:
-            root[name] = root[root[name]]
-            name = root[name]
+class _Forest:
+    """Which names hang together, joined one link at a time."""
+
+    def __init__(self) -> None:
+        self._up: dict[int, int] = {}
+
+    def root(self, name: int) -> int:
+        while (above := self._up.get(name, name)) != name:
+            self._up[name] = self._up.get(above, above)
+            name = above
         return name
 
-    for i in np.argsort(-matches, kind="stable").tolist():
-        one, other = find(names[a[i]]), find(names[b[i]])
-        if one != other:
-            x, y = sets[a[i]], sets[b[i]]
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            if 100 * both >= percent * (len(x) + len(y) - both):
-                root[one] = other
-    return ((name, find(name)) for name in root if find(name) != name)
+    def join(self, one: int, other: int) -> None:
+        self._up[self.root(one)] = self.root(other)
 
+    def links(self) -> list[tuple[int, int]]:
+        return [(name, self.root(name)) for name in list(self._up)]
 
-def _verified(placed: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between components, from (bucket, row, col, side, part, shingles).
 
-    The documents that share a bucket, row and col are compared in one task.
-    """
-    needed = least_matches(percent)
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether the common part of two sets reaches the threshold."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _grouped(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[Iterator[tuple]]:
+    """Rows of successive groups that agree in their first ``keys`` columns, one group at a time."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    return (own for _, own in itertools.groupby(rows, key=lambda row: row[:keys]))
+
+
+def _as_links(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*links) if links else ((), ()))], names=["a", "b"])
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for _, own in itertools.groupby(rows, key=lambda row: row[:3]):
-            _, _, _, sides, parts, sets = zip(*own)
-            links = list(_linked(np.array(sides), np.array(parts), [np.frombuffer(s, np.uint64) for s in sets], needed, percent))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*links) if links else ((), ()))], names=["a", "b"])
 
-    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = placed.repartition(tasks, "bucket", "row", "col").sortWithinPartitions("bucket", "row", "col")
-    return together.select("bucket", "row", "col", "side", "part", "shingles").mapInArrow(verify, "a long, b long")
+def _together(rows: DataFrame, keys: list[str], *order: str) -> DataFrame:
+    """Bring the rows that agree in ``keys`` into one task, one group after the other."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
 
 
 def _with_shingles(found: DataFrame) -> DataFrame:
@@ -157,37 +161,109 @@ def _with_shingles(found: DataFrame) -> DataFrame:
     return found.mapInArrow(shingle, found.select(*names[:-1], F.lit(b"").alias("shingles")).schema)
 
 
-def _chunks(size: str) -> Column:
-    return F.ceil(F.col(size) / CHUNK)
+def _within_chunks(found: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) found by comparing the documents of every chunk of a group with each other."""
+    needed = least_matches(percent)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in _grouped(batches, 2):
+            _, _, ids, packed = zip(*own)
+            sets = [np.frombuffer(s, np.uint64) for s in packed]
+            signatures, forest = np.stack([signature(s) for s in sets]), _Forest()
+            a, b, matches = _survivors(signatures, signatures, *np.triu_indices(len(sets), 1), needed)
+            for i in np.argsort(-matches, kind="stable").tolist():
+                x, y = int(a[i]), int(b[i])
+                if forest.root(ids[x]) != forest.root(ids[y]) and _alike(sets[x], sets[y], percent):
+                    forest.join(ids[x], ids[y])
+            yield _as_links(forest.links())
 
-def _within_chunks(found: DataFrame, percent: int) -> DataFrame:
-    """Links found by comparing the documents of every chunk of a group."""
     everywhere = F.pmod(F.xxhash64("doc_id", F.lit("bridge")), F.col("size")) < BRIDGES
-    own = F.pmod(F.xxhash64("doc_id"), _chunks("size"))
-    chunks = F.when(everywhere, F.sequence(F.lit(0).cast("long"), _chunks("size") - 1)).otherwise(F.array(own))
-    placed = found.select(F.col("group").alias("bucket"), F.explode(chunks).alias("row"), "doc_id", "shingles")
-    return _verified(placed.select("*", F.lit(0).alias("col"), F.lit(0).alias("side"), F.col("doc_id").alias("part")), percent)
+    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks"))
+    chunks = F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).otherwise(F.array(own))
+    placed = found.select("group", F.explode(chunks).alias("chunk"), "doc_id", "shingles")
+    return _together(placed, ["group", "chunk"]).mapInArrow(compare, "a long, b long")
 
 
-def _across_chunks(large: DataFrame, places: DataFrame, percent: int) -> DataFrame | None:
-    """Links between the components that still meet in a band bucket; None if none meet.
+def _open_pairs(large: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents that may be alike although their components are apart so far.
 
-    ``places`` holds doc_id, band and part, the component of the document so far.
+    ``places`` holds doc_id, band and part, the component of the document. Only band buckets
+    with several parts are looked at, and only signatures move. Returns a, b, part_a, part_b
+    and matches.
     """
+    needed = least_matches(percent)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [signature(np.frombuffer(s.as_py(), np.uint64)).astype(np.uint16).tobytes() for s in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short, pa.binary())], names=["doc_id", "signature"])
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in _grouped(batches, 3):
+            _, _, _, sides, ids, parts, packed = zip(*own)
+            signatures = np.stack([np.frombuffer(s, np.uint16) for s in packed])
+            ids, parts, sides = np.array(ids), np.array(parts), np.array(sides)
+            any_, others = np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)
+            for start in range(0, len(others), 128):
+                a, b = (x.ravel() for x in np.meshgrid(others[start : start + 128], any_, indexing="ij"))
+                apart = parts[a] != parts[b]
+                a, b, matches = _survivors(signatures, signatures, a[apart], b[apart], needed)
+                flip = ids[a] > ids[b]
+                a, b = np.where(flip, b, a), np.where(flip, a, b)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[a], ids[b], parts[a], parts[b], matches)], names=["a", "b", "part_a", "part_b", "matches"])
+
     counts = places.groupBy("band", "part").agg(F.count("*").alias("n"))
     buckets = counts.groupBy("band").agg(F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("others"), F.max_by("part", F.struct("n", "part")).alias("main"))
-    buckets = storage.stash(buckets.where("others > 0"), "open_bands")
-    if buckets.isEmpty():
-        return None
-    # A document lies in at most one bucket for each band, so the list of its places is short.
-    place = F.struct("band", (F.col("part") != F.col("main")).alias("other"), _chunks("size").alias("rows"), _chunks("others").alias("cols"))
-    placed = places.join(buckets, "band").groupBy("doc_id").agg(F.first("part").alias("part"), F.collect_list(place).alias("places"))
-    found = large.join(placed, "doc_id").select("doc_id", "part", "shingles", F.inline("places"))
+    side = lambda count: F.ceil(F.col(count) / SIDE)
     all_of = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    signed = large.select("doc_id", "shingles").mapInArrow(sign, "doc_id long, signature binary")
+    found = places.join(buckets.where("others > 0"), "band").join(signed, "doc_id").withColumns({"rows": side("size"), "cols": side("others")})
+    found = storage.stash(found, "open_bands")
     as_any = found.withColumn("row", F.pmod(F.xxhash64("doc_id"), F.col("rows"))).withColumn("col", all_of("cols")).withColumn("side", F.lit(0))
-    as_other = found.where("other").withColumn("row", all_of("rows")).withColumn("col", F.pmod(F.xxhash64("doc_id"), F.col("cols"))).withColumn("side", F.lit(1))
-    return _verified(as_any.unionByName(as_other).withColumnRenamed("band", "bucket"), percent)
+    as_other = found.where("part != main").withColumn("row", all_of("rows")).withColumn("col", F.pmod(F.xxhash64("doc_id"), F.col("cols"))).withColumn("side", F.lit(1))
+    placed = as_any.unionByName(as_other).select("band", "row", "col", "side", "doc_id", "part", "signature")
+    pairs = _together(placed, ["band", "row", "col"]).mapInArrow(screen, "a long, b long, part_a long, part_b long, matches long")
+    return storage.stash(pairs.dropDuplicates(["a", "b"]), "open_pairs")
+
+
+def _verified(pairs: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Links between the parts of those pairs whose full shingle sets reach the threshold.
+
+    Documents are dealt to blocks of about ``CHUNK_BYTES``, and a task verifies the pairs
+    between two blocks, so a set moves once for every block that holds a partner.
+    """
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in _grouped(batches, 2):
+            sets, forest = {}, _Forest()
+            for _, _, _, a, b, part_a, part_b, shingles in own:
+                if shingles is not None:
+                    sets[a] = np.frombuffer(shingles, np.uint64)
+                elif forest.root(part_a) != forest.root(part_b) and _alike(sets[a], sets[b], percent):
+                    forest.join(part_a, part_b)
+            yield _as_links(forest.links())
+
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    size = large.join(ids, "doc_id", "left_semi").agg(F.sum(F.length("shingles"))).first()[0] or 0
+    block = lambda side: F.pmod(F.xxhash64(side), F.lit(size // CHUNK_BYTES + 1))
+    placed = pairs.select(block("a").alias("row"), block("b").alias("col"), (-F.col("matches")).alias("place"), "a", "b", "part_a", "part_b")
+    needed = placed.select("row", "col", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = large.join(needed, "doc_id").select("row", "col", F.lit(-BANDS * ROWS - 1).cast("long").alias("place"), F.col("doc_id").alias("a"), "shingles")
+    rows = sets.unionByName(placed, allowMissingColumns=True).select("row", "col", "place", "a", "b", "part_a", "part_b", "shingles")
+    return _together(rows, ["row", "col"], "place").mapInArrow(verify, "a long, b long")
+
+
+def _joined(links: DataFrame, large: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Components of all documents once what the chunks of large groups left apart is settled."""
+    pairs = _open_pairs(large, places, percent)
+    if pairs.isEmpty():
+        return links
+    best = pairs.groupBy(F.least("part_a", "part_b"), F.greatest("part_a", "part_b")).agg(F.max_by(F.struct(*pairs.columns), F.struct("matches", "a", "b")).alias("best"))
+    links = components(links.toDF("a", "b").union(_verified(storage.stash(best.select("best.*"), "best_pairs"), large, percent)))
+    now = lambda side: links.select(F.col("id").alias(f"part_{side}"), F.col("component").alias(f"now_{side}"))
+    left = pairs.join(now("a"), "part_a", "left").join(now("b"), "part_b", "left")
+    left = left.select("a", "b", F.coalesce("now_a", "part_a").alias("part_a"), F.coalesce("now_b", "part_b").alias("part_b"), "matches")
+    left = storage.stash(left.where("part_a != part_b"), "open_pairs")
+    return links if left.isEmpty() else components(links.toDF("a", "b").union(_verified(left, large, percent)))
 
 
 def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -204,19 +280,20 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot != last").drop("last")
     shared = storage.stash(shared, "bands")
     groups = components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
-    sizes = storage.stash(groups.groupBy("component").agg(F.count("*").alias("size")), "sizes")
-    # Stored, so that Spark knows their size and moves the texts and bands only where it must.
-    members = storage.stash(groups.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("group"), "size"), "groups")
-    found = docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "group", "size", "text")
-    found = storage.stash(_with_shingles(found), "members")
+    #: Stored, so that Spark knows their size and moves the texts and bands only where it must.
+    groups = storage.stash(groups.join(sets.select(F.col("doc_id").alias("id"), "n_shingles"), "id"), "groups")
+    chunks = F.ceil(F.greatest(F.count("*") / CHUNK, F.sum("n_shingles") * 8 / CHUNK_BYTES)).alias("chunks")
+    sizes = storage.stash(groups.groupBy("component").agg(F.count("*").alias("size"), chunks), "sizes")
+    members = groups.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("group"), "size", "chunks")
+    members = storage.stash(members, "members")
+    found = docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "group", "size", "chunks", "text")
+    found = storage.stash(_with_shingles(found), "shingles")
     linked = components(_within_chunks(found, percent))
-    large = found.where(F.col("size") > CHUNK)
-    parts = members.where(F.col("size") > CHUNK).select("doc_id").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    large = found.where("chunks > 1").select("doc_id", "shingles")
+    parts = members.where("chunks > 1").select("doc_id").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     parts = storage.stash(parts.select("doc_id", F.coalesce("component", "doc_id").alias("part")), "parts")
     places = bands.join(parts, "doc_id").join(shared, "band", "left_semi").select("doc_id", "band", "part")
-    more = _across_chunks(large.select("doc_id", "shingles"), places, percent)
-    if more is not None:
-        linked = components(linked.toDF("a", "b").union(more))
+    linked = _joined(linked, large, places, percent)
     linked = linked.select(F.col("id").alias("first_id"), "component")
     known = classes.join(linked, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component"))
     known = storage.stash(known, "classes")

@@ -164,6 +164,27 @@ def test_large_groups_lose_no_link(spark, monkeypatch):
     assert found == {i: i // 25 * 25 for i in range(75)}
 
 
+def test_groups_that_share_bands_without_being_alike(spark, monkeypatch):
+    """Texts of one origin with a quarter replaced share bands; most pairs of them must stay apart."""
+    monkeypatch.setattr(near_duplicates, "CHUNK", 8)
+    monkeypatch.setattr(near_duplicates, "SIDE", 16)
+    monkeypatch.setattr(near_duplicates, "CHUNK_BYTES", 1 << 14)
+    random, texts = np.random.default_rng(12), []
+    base, fresh = sentences(13, 1, 300)[0].split(), sentences(14, 90, 300)
+    for text, share in zip(fresh, random.choice([0.04, 0.15, 0.25], 90)):
+        start, length = int(random.integers(0, 200)), int(300 * share)
+        texts.append(" ".join([*base[:start], *text.split()[:length], *base[start + length :]]))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(group)) and len(set(group)) > 10 and max(map(group.count, group)) > 10
+
+
 def test_shingles_do_not_depend_on_slices():
     texts = [*ODD_TEXTS, *sentences(3, 50), "long " * 100_000]
     together = list(Shingler()(pa.array(texts)))
