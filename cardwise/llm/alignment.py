@@ -18,7 +18,6 @@ pieces start with the blank that it puts before a text; the first gets that blan
 
 from __future__ import annotations
 
-import copy
 import hashlib
 import os
 from collections.abc import Iterator
@@ -27,6 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,25 +130,24 @@ class Aligner:
     """Aligns texts, several at once."""
 
     def __init__(self, vocabulary: bpe.Vocabulary, pieces: Pieces):
-        plain = copy.copy(vocabulary)
-        plain.special = {}  # their strings are ordinary text here
-        self._encode = bpe.Codec(plain).encode
+        ordinary = {token: i for i, token in vocabulary.tokens.items() if i not in vocabulary.special.values()}
+        self._encode = tiktoken.Encoding(vocabulary.name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ordinary, special_tokens={}).encode_ordinary
         self._pieces = pieces
-        self._a_bytes = vocabulary.tokens
         self._a_sizes = np.zeros(max(vocabulary.tokens) + 1, np.int64)
         self._a_sizes[list(vocabulary.tokens)] = list(map(len, vocabulary.tokens.values()))
         self._b_sizes = np.array(list(map(len, pieces.bytes)))
         ids = range(max(len(self._a_sizes), len(self._b_sizes)))
-        self._written = [b"%d%c" % (i, mark) for mark in b",|;" for i in ids]
+        self._written = np.array([b"%d%c" % (i, mark) for mark in b",|;" for i in ids])
         self._step = len(ids)
 
     def _tokens(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of both sides for every text; none where their bytes differ from the text's."""
         nothing = np.zeros(0, np.int64)
         for text, b in zip(texts, self._pieces.encode(texts)):
-            whole = f" {text}".encode()
-            a = np.frombuffer(self._encode(f" {text}"), "<u4").astype(np.int64) if text else nothing
-            same = text and b"".join(map(self._a_bytes.__getitem__, a.tolist())) == whole == b"".join(map(self._pieces.bytes.__getitem__, b))
+            whole = f" {text}"
+            a = np.array(self._encode(whole), np.int64) if text else nothing
+            data = whole.encode()
+            same = text and self._a_sizes[a].sum() == len(data) and b"".join(map(self._pieces.bytes.__getitem__, b)) == data
             yield (a, np.array(b, np.int64)) if same else (nothing, nothing)
 
     def links(self, texts: list[str]) -> Iterator[tuple]:
@@ -179,7 +178,7 @@ class Aligner:
         for own_a, own_b in tokens:
             to_a, to_b = at_a + len(own_a), at_b + len(own_b)
             groups = slice(*np.searchsorted(found.a_ends, (at_a, to_a), "right"))
-            text = b"".join(map(self._written.__getitem__, written[at_a + at_b : to_a + to_b].tolist()))[:-1]
+            text = self._written[written[at_a + at_b : to_a + to_b]].tobytes().translate(None, b"\0")[:-1]  # without the padding
             links = np.sort(pairs[slice(*np.searchsorted(found.a, (at_a, to_a)))])
             first = np.flatnonzero(np.concatenate(([True], links[1:] != links[:-1]))[: len(links)])
             digest = hashlib.sha256(text).hexdigest() if text else ""
