@@ -1,10 +1,10 @@
 """Document fingerprints: threshold-scaled sketches of hashed shingles.
 
-A fingerprint keeps every shingle hash of a text below one ``FRACTION`` of the hash range. The
-same rule for all texts makes fingerprints mergeable (the union of two is that of the joined
-texts) and lets a short text be looked for in a long one. A text with fewer than ``LEAST``
-such hashes keeps its ``LEAST`` smallest instead; two fingerprints are compared only below
-the hash up to which both are complete, so estimates stay unbiased for texts of any length.
+A fingerprint keeps every shingle hash of a text below one ``FRACTION`` of the hash range, so
+its size follows the text's. The same rule for all texts makes fingerprints mergeable (the union
+of two is that of both texts together) and lets a short text be looked for in a very long one:
+the share of its hashes that the other holds estimates the share of its shingles. A text of a few
+words may have no hash that low; its fingerprint is empty and tells nothing.
 
 Shingles are runs of ``SHINGLE_BYTES`` bytes of UTF-8; a shorter text is one shingle.
 """
@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from cardwise.llm.texts import SpanHasher, slices
 
 SHINGLE_BYTES = 12
-FRACTION = 1 / 32
-LEAST = 48
+FRACTION = 1 / 16
 ROWS_AT_ONCE = 500
 
 RESULT = (
@@ -35,8 +34,8 @@ RESULT = (
 class Sketcher:
     """Fingerprints of many texts: sorted distinct 32-bit hashes."""
 
-    def __init__(self, shingle_bytes: int = SHINGLE_BYTES, fraction: float = FRACTION, least: int = LEAST):
-        self._length, self._limit, self._least = shingle_bytes, int(fraction * 2**32), least
+    def __init__(self, shingle_bytes: int = SHINGLE_BYTES, fraction: float = FRACTION):
+        self._length, self._limit = shingle_bytes, int(fraction * 2**32)
         self._hash = SpanHasher(lower=False)
 
     def __call__(self, column: pa.Array) -> Iterator[np.ndarray]:
@@ -46,26 +45,23 @@ class Sketcher:
             hashes = (self._hash(data, starts, np.minimum(starts + self._length, row_end)) >> np.uint64(32)).astype(np.uint32)
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 own = hashes[a : max(b - self._length, a) + 1] if b > a else hashes[:0]
-                low = np.unique(own[own < self._limit])
-                yield low if len(low) >= self._least else np.unique(own)[: self._least]
+                yield np.unique(own[own < self._limit])
 
-    def _complete_to(self, sketch: np.ndarray) -> int:
-        """The hash below which the sketch holds all of its text's shingles."""
-        if len(sketch) < self._least:
-            return 1 << 32
-        return max(self._limit, int(sketch[-1]) + 1)
 
-    def compare(self, a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
-        """Estimated share of common shingles in the union, and in the smaller text.
+def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Fingerprint of two texts together, from those of each."""
+    return np.union1d(a, b)
 
-        Two texts without shingles are alike (1.0); one without and one with share nothing.
-        """
-        limit = min(self._complete_to(a), self._complete_to(b))
-        a, b = a[: np.searchsorted(a, limit)], b[: np.searchsorted(b, limit)]
-        if not len(a) or not len(b):
-            return (1.0, 1.0) if len(a) == len(b) else (0.0, 0.0)
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        return both / (len(a) + len(b) - both), both / min(len(a), len(b))
+
+def compare(a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
+    """Estimated share of common shingles among all, and among those of ``a``.
+
+    Two empty fingerprints are alike (1.0); an empty one and another share nothing.
+    """
+    if not len(a) or not len(b):
+        return (1.0, 1.0) if len(a) == len(b) else (0.0, 0.0)
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / (len(a) + len(b) - both), both / len(a)
 
 
 def _text(sketch: np.ndarray) -> str:
@@ -119,7 +115,7 @@ def _with_next(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for ((doc_id, text, sketch), _, after), new, changed in zip(pairs, edited, sketcher(pa.array(edited, pa.string()))):
                 digest = hashlib.sha256(new.encode()).hexdigest()
-                near, next_ = sketcher.compare(sketch, changed), sketcher.compare(sketch, after)
+                near, next_ = compare(sketch, changed), compare(sketch, after)
                 rows.append((doc_id, len(text), digest, _text(sketch), _text(changed), near[0], *next_))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=[c.split()[0] for c in RESULT.split(", ")])
@@ -131,8 +127,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     The edited copy has the last quarter of its characters replaced by as many from the start
     of the next document in ascending doc_id (the first document follows the last). Returns
     doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint (hexadecimal), near_edited,
-    near_next (estimated share of common shingles) and contained_next (share of the smaller
-    text). A null text counts as empty, with an empty fingerprint. Rows that repeat a doc_id
+    near_next (estimated share of common shingles) and contained_next (the estimated share of
+    this text's shingles that the next one holds). A null text counts as empty, with an empty fingerprint. Rows that repeat a doc_id
     follow each other in an order fixed by their texts; an only document is followed by itself.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -23,7 +23,10 @@ from cardwise.llm.training import fold
 BUCKETS = 4096
 DIMENSIONS = 16
 MOST_TRAINING = 4000
-MOST_LANGUAGES = 1000
+#: Documents that a language trains with at least, on average, if it has more.
+FEWEST = 8
+#: Texts whose subwords are counted in one matrix.
+ROWS_AT_ONCE = 500
 EPOCHS = 30
 BATCH = 50
 RATE = 0.5
@@ -46,7 +49,7 @@ _LETTERS = _letters()
 
 def subword_counts(column: pa.Array) -> Iterator[np.ndarray]:
     """How often each subword bucket occurs, as a matrix with a row per text, for successive texts."""
-    for data, offsets in slices(column, 1 << 18):
+    for data, offsets in slices(column, most_rows=ROWS_AT_ONCE):
         codes = _LETTERS[data]
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         cells = []
@@ -115,16 +118,16 @@ def fit(texts: np.ndarray, answers: np.ndarray, languages: list[str], seed: int
 def train(docs: DataFrame, most: int = MOST_TRAINING) -> LanguageModel | None:
     """Fit a model to the text and non-null lang of at most about ``most`` documents.
 
-    Every language gives the same number of documents if it has them; beyond the
-    ``MOST_LANGUAGES`` most frequent ones, languages are not learned. None without labels.
+    Every language gives about the same number of documents if it has them, and ``FEWEST`` even
+    where there are very many languages. None without labels.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return None
     languages = sorted(sizes)
     step = 1 << 30
-    shares = F.create_map(*(F.lit(x) for lang in languages for x in (lang, int(min(1, most / len(sizes) / sizes[lang]) * step))))
+    shares = F.create_map(*(F.lit(x) for lang in languages for x in (lang, int(min(1, max(FEWEST, most / len(sizes)) / sizes[lang]) * step))))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) < F.element_at(shares, F.col("lang")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

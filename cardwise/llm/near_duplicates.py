@@ -278,8 +278,8 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     of_first = sets.select("doc_id", "bands").join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     bands = of_first.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot != last").drop("last")
-    shared = storage.stash(shared, "bands")
-    groups = components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
+    bands = storage.stash(bands.join(shared, "band"), "shared_bands")
+    groups = components(bands.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
     #: Stored, so that Spark knows their size and moves the texts and bands only where it must.
     groups = storage.stash(groups.join(sets.select(F.col("doc_id").alias("id"), "n_shingles"), "id"), "groups")
     chunks = F.ceil(F.greatest(F.count("*") / CHUNK, F.sum("n_shingles") * 8 / CHUNK_BYTES)).alias("chunks")
@@ -292,7 +292,7 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     large = found.where("chunks > 1").select("doc_id", "shingles")
     parts = members.where("chunks > 1").select("doc_id").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     parts = storage.stash(parts.select("doc_id", F.coalesce("component", "doc_id").alias("part")), "parts")
-    places = bands.join(parts, "doc_id").join(shared, "band", "left_semi").select("doc_id", "band", "part")
+    places = bands.join(parts, "doc_id").select("doc_id", "band", "part")
     linked = _joined(linked, large, places, percent)
     linked = linked.select(F.col("id").alias("first_id"), "component")
     known = classes.join(linked, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component"))

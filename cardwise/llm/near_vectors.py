@@ -202,13 +202,16 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     dealt = storage.stash(classes.mapInArrow(assign, classes.withColumns({"cell": F.lit(0).cast("long"), "away": F.lit(0.0)}).schema), "cells")
     cells = dealt.groupBy("length", "cell").agg(F.max("away").alias("radius"), F.ceil(F.count("*") / CELL).cast("int").alias("chunks"))
-    known = [tuple(r)[:3] for r in cells.orderBy("length", "cell").limit(2 * MOST_CELLS).collect()] if wanted else []
+    has_centre = F.col("length").isin(*centres) if centres else F.lit(False)
+    #: A cell for each centre at most; vectors of other lengths are one cell of their own each.
+    known = [tuple(r)[:3] for r in cells.where(has_centre).orderBy("length", "cell").collect()]
     reach, near = np.sqrt(2 - 2 * cosine) + SLACK, []
     for (length, i, r), (other, j, q) in itertools.combinations_with_replacement(known, 2):
-        own = centres.get(length)
-        if length == other and (own is None or i == j or _apart(own[i] @ own[j]) <= r + q + reach):
+        own = centres[length]
+        if length == other and (i == j or _apart(own[i] @ own[j]) <= r + q + reach):
             near.append((length, i, j) if (i + j) % 2 else (length, j, i))  # so that each cell comes first as often as second
-    pairs = spark.createDataFrame(near, "length int, one long, other long")
+    alone = cells.where(~has_centre).select("length", F.col("cell").alias("one"), F.col("cell").alias("other"))
+    pairs = storage.stash(spark.createDataFrame(near, "length int, one long, other long").unionAll(alone), "pairs")
     chunked = (
         dealt.join(cells.select("length", "cell", "chunks"), ["length", "cell"])
         .select("length", "cell", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int").alias("chunk"), "id", "weight", "embedding")

@@ -21,7 +21,6 @@ from cardwise.llm.training import fold, labelled_sample
 
 PASSAGE_BYTES = 1024
 MOST_TRAINING = 4000
-MOST_TRAINING_PASSAGES = 32
 ENCODED, GATED = 24, 12
 EPOCHS, BATCH, RATE = 30, 64, 0.01
 BYTES = 129
@@ -105,16 +104,12 @@ class AttentionModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = MOST_TRAINING) -> AttentionModel:
-    """Fit a model to at most ``most`` labelled documents, and ``MOST_TRAINING_PASSAGES`` evenly spaced passages of each."""
+    """Fit a model to all passages of at most ``most`` labelled documents."""
     sample, weight_of = labelled_sample(docs, labels, label, most)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for passages, first in PassageFeatures()(batch.column(1)):
-                for a, b in zip(first[:-1], first[1:]):
-                    kept = np.unique(np.linspace(a, b - 1, min(b - a, MOST_TRAINING_PASSAGES)).astype(int))
-                    rows.append(passages[kept].tobytes())
+            rows = [passages[a:b].tobytes() for passages, first in PassageFeatures()(batch.column(1)) for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(rows, pa.binary())], names=["doc_id", "label", "passages"])
 
     rows = sorted(sample.mapInArrow(features, "doc_id long, label int, passages binary").collect())

@@ -35,8 +35,8 @@ def byte_codes(lower: bool) -> np.ndarray:
     return codes
 
 
-def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """UTF-8 bytes and row offsets of successive rows, about ``limit`` bytes at a time.
+def slices(column: pa.Array, limit: int = SLICE_BYTES, most_rows: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """UTF-8 bytes and row offsets of successive rows, about ``limit`` bytes and at most ``most_rows`` rows at a time.
 
     Nulls count as empty texts. A row is never split, so a longer one comes alone.
     """
@@ -49,6 +49,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndar
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, "right")) - 1)
+        stop = min(stop, row + (most_rows or stop))
         yield everything[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
 

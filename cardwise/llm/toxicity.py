@@ -17,7 +17,6 @@ word and from the number of its bad words.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,7 +35,6 @@ BITS = 6
 BORDER = 27
 LANDMARKS = 256
 MOST_TRAINING = 3000
-MOST_WORDS = 2000
 ROUNDS = 4
 EXPLAINED = 3
 NEGATIVES = 8_000
@@ -287,7 +285,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, weights: np.ndarray, seed: int =
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING) -> ToxicityModel:
-    """Fit a model to at most ``most`` labelled documents and ``MOST_WORDS`` distinct words of each."""
+    """Fit a model to all words of at most ``most`` labelled documents."""
     sample, weight_of = labelled_sample(docs, labels, "toxic", most)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,8 +294,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING) -> Toxi
             for data, starts, ends, first in letter_runs(batch.column(1)):
                 text, spans = data.tobytes().lower(), list(zip(starts.tolist(), ends.tolist()))
                 for a, b in zip(first[:-1], first[1:]):
-                    own = sorted({text[s:e] for s, e in spans[a:b]}, key=lambda w: (zlib.crc32(w), w))
-                    rows.append(b"\n".join(sorted(own[:MOST_WORDS])))
+                    rows.append(b"\n".join(sorted({text[s:e] for s, e in spans[a:b]})))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(rows, pa.binary())], names=["doc_id", "label", "words"])
 
     rows = sorted(sample.mapInArrow(distinct, "doc_id long, label int, words binary").collect())

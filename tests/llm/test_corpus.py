@@ -126,6 +126,20 @@ def test_fingerprints_follow_the_next_document(spark, odd, none):
     assert found.near_next[7] == 1 and found.fingerprint[7] == found.fingerprint[8]
     assert (found.near_next.drop(7) < 0.1).all() and found.near_edited.between(0.3, 0.9).all()
     assert fingerprints.fingerprints(odd).count() == 11 and fingerprints.fingerprints(none).count() == 0
+    shingles = lambda t: {t[i : i + 12] for i in range(len(t) - 11)}
+    for i, (text, new) in enumerate(zip(texts, edited)):
+        assert abs(found.near_edited[i] - len(shingles(text) & shingles(new)) / len(shingles(text) | shingles(new))) < 0.35
+
+
+def test_fingerprints_merge_and_find_a_short_text_in_a_long_one():
+    short, other = ("\n".join(sentences(seed, 20)) for seed in (3, 4))
+    texts = pa.array([short, other, short + other, short, other * 30 + short], pa.string())
+    one, two, both, again, long = fingerprints.Sketcher()(texts)
+    joined = fingerprints.merged(one, two)
+    assert set(joined) <= set(both) and len(both) - len(joined) < 12  # but for shingles across the seam
+    assert fingerprints.compare(one, again) == (1.0, 1.0) and fingerprints.compare(one, long)[1] == 1 > fingerprints.compare(long, one)[1]
+    part = fingerprints.Sketcher()(pa.array([short[: len(short) // 3]], pa.string()))
+    assert abs(fingerprints.compare(one, next(part))[1] - 1 / 3) < 0.1
 
 
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, odd, none):
