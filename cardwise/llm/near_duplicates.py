@@ -9,9 +9,11 @@ What survives is verified on the full shingle sets, unless it is already known t
 together.
 
 A large group is dealt at random to chunks, and a few of its documents go to every chunk. Tasks
-compare the documents of one chunk and return only how they hang together, so most of a group of
-near copies is one component after work that grows with its size, not with its square. What that
-leaves apart is settled exactly: in every band bucket whose documents lie in several components,
+compare the documents of one chunk and return only how they hang together. Copies that were
+edited apart are often close to their common original alone, so the document of each chunk with
+the most likely links is noted, and in a second deal the best of those go to every chunk. Most of
+a group of near copies is then one component after work that grows with its size, not with its
+square. What that leaves apart is settled exactly: in every band bucket whose documents lie in several components,
 the signatures of documents outside the largest one are compared with all others. Of the pairs
 that survive, the best one between any two components is verified first; the others only where
 the components are then still apart.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwise.llm.components import components
@@ -43,6 +45,8 @@ CHUNK_BYTES = 1 << 22
 BRIDGES = 8
 #: Signatures on either side of one comparison of a band bucket.
 SIDE = 1024
+#: Sides of that comparison: documents outside the bucket's main component against all documents.
+ANY_OF_MAIN, ANY, OTHER = 0, 1, 2
 
 _SEEDS = mix64(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = ((_SEEDS >> np.uint64(32)).astype(np.uint32) | np.uint32(1))[:, None]
@@ -138,6 +142,13 @@ def _grouped(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[Iterator[
     return (own for _, own in itertools.groupby(rows, key=lambda row: row[:keys]))
 
 
+def _hub(size: int, a: np.ndarray, b: np.ndarray, matches: np.ndarray, percent: int) -> tuple[int, int]:
+    """Which of ``size`` documents is likely to have the most links, and how many."""
+    likely = 100 * matches >= percent * BANDS * ROWS
+    links = np.bincount(np.concatenate((a[likely], b[likely])), minlength=size)
+    return int(links.argmax()), int(links.max())
+
+
 def _as_links(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*links) if links else ((), ()))], names=["a", "b"])
 
@@ -161,13 +172,19 @@ def _with_shingles(found: DataFrame) -> DataFrame:
     return found.mapInArrow(shingle, found.select(*names[:-1], F.lit(b"").alias("shingles")).schema)
 
 
-def _within_chunks(found: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) found by comparing the documents of every chunk of a group with each other."""
+def _within_chunks(found: DataFrame, percent: int, everywhere: Column, deal: int) -> DataFrame:
+    """Links found by comparing the documents of every chunk of a group with each other. Stored.
+
+    Documents for which ``everywhere`` holds go to all chunks of their group; ``deal`` varies
+    the chunks of the others. Returns links (a, b) and for each chunk its ``hub`` with its
+    likely number of links and the group.
+    """
     needed = least_matches(percent)
+    names = ["a", "b", "group", "hub", "links"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _grouped(batches, 2):
-            _, _, ids, packed = zip(*own)
+            groups, _, ids, packed = zip(*own)
             sets = [np.frombuffer(s, np.uint64) for s in packed]
             signatures, forest = np.stack([signature(s) for s in sets]), _Forest()
             a, b, matches = _survivors(signatures, signatures, *np.triu_indices(len(sets), 1), needed)
@@ -175,39 +192,56 @@ def _within_chunks(found: DataFrame, percent: int) -> DataFrame:
                 x, y = int(a[i]), int(b[i])
                 if forest.root(ids[x]) != forest.root(ids[y]) and _alike(sets[x], sets[y], percent):
                     forest.join(ids[x], ids[y])
-            yield _as_links(forest.links())
+            hub, links = _hub(len(sets), a, b, matches, percent)
+            rows = [(x, y, None, None, None) for x, y in forest.links()] + [(None, None, groups[0], ids[hub], links)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=names)
 
-    everywhere = F.pmod(F.xxhash64("doc_id", F.lit("bridge")), F.col("size")) < BRIDGES
-    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks"))
+    own = F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col("chunks"))
     chunks = F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).otherwise(F.array(own))
     placed = found.select("group", F.explode(chunks).alias("chunk"), "doc_id", "shingles")
-    return _together(placed, ["group", "chunk"]).mapInArrow(compare, "a long, b long")
+    return storage.stash(_together(placed, ["group", "chunk"]).mapInArrow(compare, ", ".join(f"{n} long" for n in names)), "chunk_links")
+
+
+def _chunk_links(found: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of all groups, after two deals of those that take several chunks."""
+    some = F.pmod(F.xxhash64("doc_id", F.lit("bridge")), F.col("size")) < BRIDGES
+    first = _within_chunks(found, percent, some, 0)
+    best = Window.partitionBy("group").orderBy(F.desc("links"), "hub")
+    hubs = first.where("hub IS NOT NULL").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= BRIDGES)
+    hubs = storage.stash(hubs.select(F.col("hub").alias("doc_id"), F.lit(True).alias("is_hub")), "hubs")
+    large = found.where("chunks > 1").join(hubs, "doc_id", "left")
+    second = _within_chunks(large, percent, F.col("is_hub"), 1)
+    return first.unionAll(second).where("a IS NOT NULL").select("a", "b")
 
 
 def _open_pairs(large: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents that may be alike although their components are apart so far.
 
     ``places`` holds doc_id, band and part, the component of the document. Only band buckets
-    with several parts are looked at, and only signatures move. Returns a, b, part_a, part_b
-    and matches.
+    with several parts are looked at, and only signatures move. A pair that shares several
+    bands is returned for the first of them alone. Returns a, b, part_a, part_b and matches.
     """
     needed = least_matches(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            short = [signature(np.frombuffer(s.as_py(), np.uint64)).astype(np.uint16).tobytes() for s in batch.column(1)]
+            whole = [signature(np.frombuffer(s.as_py(), np.uint64)) for s in batch.column(1)]
+            short = [s.astype(np.uint16).tobytes() + np.array(band_keys(s)).tobytes() for s in whole]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short, pa.binary())], names=["doc_id", "signature"])
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _grouped(batches, 3):
-            _, _, _, sides, ids, parts, packed = zip(*own)
-            signatures = np.stack([np.frombuffer(s, np.uint16) for s in packed])
+            band, _, _, sides, ids, parts, packed = zip(*own)
+            signatures = np.stack([np.frombuffer(s, np.uint16, BANDS * ROWS) for s in packed])
+            keys = np.stack([np.frombuffer(s, np.int64, BANDS, 2 * BANDS * ROWS) for s in packed])
             ids, parts, sides = np.array(ids), np.array(parts), np.array(sides)
-            any_, others = np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)
+            any_, others = np.flatnonzero(sides != OTHER), np.flatnonzero(sides == OTHER)
             for start in range(0, len(others), 128):
                 a, b = (x.ravel() for x in np.meshgrid(others[start : start + 128], any_, indexing="ij"))
-                apart = parts[a] != parts[b]
+                apart = (parts[a] != parts[b]) & ((sides[b] == ANY_OF_MAIN) | (ids[a] < ids[b]))
                 a, b, matches = _survivors(signatures, signatures, a[apart], b[apart], needed)
+                first = keys[a, (keys[a] == keys[b]).argmax(1)] == band[0]
+                a, b, matches = a[first], b[first], matches[first]
                 flip = ids[a] > ids[b]
                 a, b = np.where(flip, b, a), np.where(flip, a, b)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[a], ids[b], parts[a], parts[b], matches)], names=["a", "b", "part_a", "part_b", "matches"])
@@ -219,11 +253,11 @@ def _open_pairs(large: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     signed = large.select("doc_id", "shingles").mapInArrow(sign, "doc_id long, signature binary")
     found = places.join(buckets.where("others > 0"), "band").join(signed, "doc_id").withColumns({"rows": side("size"), "cols": side("others")})
     found = storage.stash(found, "open_bands")
-    as_any = found.withColumn("row", F.pmod(F.xxhash64("doc_id"), F.col("rows"))).withColumn("col", all_of("cols")).withColumn("side", F.lit(0))
-    as_other = found.where("part != main").withColumn("row", all_of("rows")).withColumn("col", F.pmod(F.xxhash64("doc_id"), F.col("cols"))).withColumn("side", F.lit(1))
+    as_any = found.withColumn("row", F.pmod(F.xxhash64("doc_id"), F.col("rows"))).withColumn("col", all_of("cols")).withColumn("side", F.when(F.col("part") == F.col("main"), ANY_OF_MAIN).otherwise(ANY))
+    as_other = found.where("part != main").withColumn("row", all_of("rows")).withColumn("col", F.pmod(F.xxhash64("doc_id"), F.col("cols"))).withColumn("side", F.lit(OTHER))
     placed = as_any.unionByName(as_other).select("band", "row", "col", "side", "doc_id", "part", "signature")
     pairs = _together(placed, ["band", "row", "col"]).mapInArrow(screen, "a long, b long, part_a long, part_b long, matches long")
-    return storage.stash(pairs.dropDuplicates(["a", "b"]), "open_pairs")
+    return storage.stash(pairs, "open_pairs")
 
 
 def _verified(pairs: DataFrame, large: DataFrame, percent: int) -> DataFrame:
@@ -288,7 +322,7 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     members = storage.stash(members, "members")
     found = docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "group", "size", "chunks", "text")
     found = storage.stash(_with_shingles(found), "shingles")
-    linked = components(_within_chunks(found, percent))
+    linked = components(_chunk_links(found, percent))
     large = found.where("chunks > 1").select("doc_id", "shingles")
     parts = members.where("chunks > 1").select("doc_id").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     parts = storage.stash(parts.select("doc_id", F.coalesce("component", "doc_id").alias("part")), "parts")
