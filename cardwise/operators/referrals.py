@@ -57,6 +57,31 @@ def with_referrer(cleaned: DataFrame) -> DataFrame:
     return cleaned.filter(F.col("referrer").isNotNull())
 
 
+#: Most rows that one step of ``repeated`` makes of a row.
+PIECE = 1 << 16
+
+
+def repeated(df: DataFrame, times: str) -> DataFrame:
+    """Every row as often as its column ``times`` says, without that column.
+
+    A row that stands for a large share of all rows is cut into pieces first, which are dealt to
+    all tasks; so neither a task nor an array grows with it.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = [c for c in df.columns if c != times]
+    pieces = df.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(times) - 1) / PIECE))))
+    size = F.least(F.lit(PIECE), F.col(times) - F.col("piece") * PIECE).cast("int")
+    dealt = pieces.select(*kept, "piece", size.alias("size")).repartition(tasks, *kept, "piece")
+    return dealt.select(*kept, F.explode(F.array_repeat(F.lit(True), F.col("size"))).alias("again")).drop("again")
+
+
+def referral_days(rows: DataFrame) -> DataFrame:
+    """One row per referrer and day: ``n`` referrals, and days since the previous one (``first_gap``)."""
+    days = rows.where("issue_date IS NOT NULL").groupBy("client_id", "referrer", "issue_date").agg(F.count("*").alias("n"))
+    before = F.lag("issue_date").over(Window.partitionBy("client_id", "referrer").orderBy("issue_date"))
+    return days.withColumn("first_gap", F.datediff("issue_date", before))
+
+
 def referral_gaps(rows: DataFrame) -> DataFrame:
     """Per referral: days since the same referrer's previous dated referral and burst flag.
 
@@ -64,15 +89,10 @@ def referral_gaps(rows: DataFrame) -> DataFrame:
     0. Undated referrals have no gap and are no burst. Computed on one row per referrer and
     date, then expanded back to one row per referral.
     """
-    dated = rows.filter(F.col("issue_date").isNotNull())
-    days = dated.groupBy("client_id", "referrer", "issue_date").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("client_id", "referrer").orderBy("issue_date")
-    days = days.withColumn("first_gap", F.datediff(F.col("issue_date"), F.lag("issue_date").over(w)))
-    expanded = days.select(
-        "client_id", "referrer", "issue_date", "first_gap", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i")
-    )
-    gap = F.when(F.col("i") == 1, F.col("first_gap")).otherwise(F.lit(0))
-    with_gap = expanded.select("client_id", "referrer", "issue_date", gap.cast("int").alias("gap_days"))
+    days = referral_days(rows)
+    first = days.select("client_id", "referrer", "issue_date", F.col("first_gap").alias("gap_days"))
+    more = days.where("n > 1").select("client_id", "referrer", "issue_date", F.lit(0).alias("gap_days"), (F.col("n") - 1).alias("n"))
+    with_gap = first.unionByName(repeated(more, "n"))
     undated = rows.filter(F.col("issue_date").isNull()).select(
         "client_id", "referrer", "issue_date", F.lit(None).cast("int").alias("gap_days")
     )
@@ -94,16 +114,22 @@ def with_group_minmax(df: DataFrame, cols: list[str], keys: list[str]) -> DataFr
     return df.join(F.broadcast(bounds), keys, "left")
 
 
-def referrer_scores(rows: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Per institution and referrer: volume, reach, bursts, channels and influence score."""
+def referrer_scores(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Per institution and referrer: volume, reach, bursts, channels and influence score.
+
+    Gaps and bursts come from ``days`` (``referral_days``): further referrals of a day have gap 0.
+    """
     base = rows.groupBy("client_id", "referrer").agg(
         F.count(F.lit(1)).cast("bigint").alias("referrals"),
         F.count_distinct("new_account").cast("bigint").alias("unique_accounts"),
         (F.datediff(F.max("issue_date"), F.min("issue_date")) + 1).cast("int").alias("active_days"),
         F.count_distinct("channel").cast("bigint").alias("channels"),
     )
-    g = gaps.groupBy("client_id", "referrer").agg(
-        F.count_if("burst").cast("bigint").alias("bursts"), F.avg("gap_days").alias("avg_gap")
+    in_burst = F.coalesce(F.col("first_gap").between(0, config.BURST_MAX_GAP_DAYS), F.lit(False)).cast("bigint")
+    n_gaps = F.sum(F.col("first_gap").isNotNull().cast("bigint") + F.col("n") - 1)
+    g = days.groupBy("client_id", "referrer").agg(
+        F.sum(in_burst + F.col("n") - 1).alias("bursts"),
+        F.when(n_gaps > 0, F.coalesce(F.sum("first_gap"), F.lit(0)) / n_gaps).alias("avg_gap"),
     )
     s = base.join(g, ["client_id", "referrer"], "left").withColumn("bursts", F.coalesce("bursts", F.lit(0).cast("bigint")))
     s = s.withColumn("inv_gap", F.lit(1.0) / (F.col("avg_gap") + F.lit(1.0)))
@@ -150,9 +176,7 @@ def household_network(rows: DataFrame) -> DataFrame:
     g = rows.withColumn("surname", surname).groupBy("client_id", "referrer", "surname").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("new_account").cast("bigint").alias("network_size")
     )
-    return g.select(
-        "client_id", "referrer", "surname", "network_size", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i")
-    ).drop("i")
+    return repeated(g.select("client_id", "referrer", "surname", "network_size", "n"), "n")
 
 
 def top_by_score(df: DataFrame, name: str, score: str, k: int) -> DataFrame:

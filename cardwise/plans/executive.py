@@ -47,7 +47,7 @@ def headline_figures(pf: Portfolio) -> DataFrame:
     return g.withColumns(
         {
             "penetration": pct(F.col("n_ics"), F.col("n_all")),
-            "active_rate": F.when(F.col("n_debit") > 0, pct(F.col("n_active"), F.col("n_debit"))),
+            "active_rate": pct(F.col("n_active"), F.col("n_debit")),
             "activation_m1": pct(F.col("m1_active"), F.col("m1_eligible"), zero_if_undefined=False),
         }
     )

@@ -116,8 +116,8 @@ def referral_scoring_run(spark: SparkSession, base: str, out: str | None = None)
     out = storage.job_dir(spark, "referral_scoring", base, out)
     cleaned = write_table(R.clean_referrals(Tables(spark, base).referrals), os.path.join(out, "referrals_clean"), ("client_id",))
     rows = R.with_referrer(cleaned)
-    gaps = write_table(R.referral_gaps(rows), os.path.join(out, "referral_bursts"), ("client_id",))
-    scores = write_table(R.referrer_scores(rows, gaps), os.path.join(out, "referrer_scores"), ("client_id",))
+    write_table(R.referral_gaps(rows), os.path.join(out, "referral_bursts"), ("client_id",))
+    scores = write_table(R.referrer_scores(rows, R.referral_days(rows)), os.path.join(out, "referrer_scores"), ("client_id",))
     staff = write_table(R.staff_multiplier(rows, scores), os.path.join(out, "staff_multiplier"), ("client_id",))
     write_table(R.household_network(rows), os.path.join(out, "household_network"), ("client_id",))
     write_table(R.top_by_score(scores, "referrer", "influence_score", 25), os.path.join(out, "top_referrers"))

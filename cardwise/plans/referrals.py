@@ -33,7 +33,7 @@ def scores(spark: SparkSession, base: str) -> DataFrame:
 
     def build() -> DataFrame:
         rows = _rows(spark, base)
-        return storage.stash(R.referrer_scores(rows, R.referral_gaps(rows)), "referrer_scores")
+        return storage.stash(R.referrer_scores(rows, R.referral_days(rows)), "referrer_scores")
 
     return storage.remember(spark, ("referrer_scores", base), build)
 

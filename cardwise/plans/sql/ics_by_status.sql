@@ -17,7 +17,7 @@ g AS (SELECT client_id, stat_code, count(*)::BIGINT AS count FROM acc WHERE p_ic
 s AS (SELECT *, round_even(100.0 * count / sum(count) OVER (PARTITION BY client_id), 2) AS pct FROM g
   UNION ALL
   SELECT nid.client_id, 'Not in Data Dump', nid.n::BIGINT,
-    round_even(100.0 * nid.n / (coalesce((SELECT sum(count) FROM g WHERE g.client_id = nid.client_id), 0) + nid.n), 2)
+    coalesce(round_even(100.0 * nid.n / (SELECT sum(count) FROM g WHERE g.client_id = nid.client_id), 2), 0)
   FROM nid WHERE nid.n > 0 AND nid.client_id IN (SELECT client_id FROM cinfo))
 SELECT client_id, stat_code, count, pct FROM s
 UNION ALL SELECT client_id, 'Total', sum(count)::BIGINT, 100.0 FROM s GROUP BY client_id

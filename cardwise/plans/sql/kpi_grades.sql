@@ -8,7 +8,7 @@ base AS (SELECT client_id, count(*) AS n, count_if(p_ics) AS i, count_if(p_debit
 v AS (
   SELECT b.client_id, 'activation' AS metric, CASE WHEN coalesce(m1.e, 0) = 0 THEN NULL ELSE round_even(100.0 * m1.k / m1.e, 2) END AS value, 60 AS g, 40 AS y
   FROM base b LEFT JOIN m1 USING (client_id)
-  UNION ALL SELECT client_id, 'active', CASE WHEN d = 0 THEN NULL ELSE round_even(100.0 * da / d, 2) END, 50, 30 FROM base
+  UNION ALL SELECT client_id, 'active', CASE WHEN d = 0 THEN 0 ELSE round_even(100.0 * da / d, 2) END, 50, 30 FROM base
   UNION ALL SELECT client_id, 'penetration', CASE WHEN n = 0 THEN 0 ELSE round_even(100.0 * i / n, 2) END, 70, 50 FROM base)
 SELECT client_id, metric, value::DOUBLE AS value,
   CASE WHEN value IS NULL THEN 'gray' WHEN value >= g THEN 'green' WHEN value >= y THEN 'yellow' ELSE 'red' END AS grade FROM v

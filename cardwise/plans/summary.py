@@ -77,6 +77,8 @@ def open_ics(pf: Portfolio) -> DataFrame:
 def ics_by_status_report(pf: Portfolio, not_in_dump: DataFrame) -> DataFrame:
     """ICS accounts by status code; listed-but-missing accounts as an extra row before Total.
 
+    The extra row's percentage is its count over the ICS accounts, so it can exceed 100.
+
     ``not_in_dump``: ``client_id, not_in_dump`` from the attribution statistics.
     """
     g = pf.accounts.filter(in_ics()).groupBy(CLIENT, "stat_code").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
@@ -90,7 +92,7 @@ def ics_by_status_report(pf: Portfolio, not_in_dump: DataFrame) -> DataFrame:
             CLIENT,
             F.lit("Not in Data Dump").alias("stat_code"),
             F.col("not_in_dump").cast("bigint").alias("count"),
-            pct(F.col("not_in_dump"), F.coalesce(F.col("ics"), F.lit(0)) + F.col("not_in_dump")).alias("pct"),
+            pct(F.col("not_in_dump"), F.coalesce(F.col("ics"), F.lit(0))).alias("pct"),
         )
     )
     return with_total_row(g.unionByName(extra), "stat_code")

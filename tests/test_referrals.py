@@ -58,7 +58,7 @@ def test_gaps_match_brute_force(spark):
 
 def test_scores_and_leaders(spark):
     rows = R.with_referrer(R.clean_referrals(log(spark)))
-    scores = R.referrer_scores(rows, R.referral_gaps(rows))
+    scores = R.referrer_scores(rows, R.referral_days(rows))
     s = {r.referrer: r for r in scores.collect()}
     assert (s["ANN"].referrals, s["ANN"].unique_accounts, s["ANN"].active_days, s["ANN"].channels) == (5, 3, 32, 5)
     assert s["BOB"].influence_score is None and s["ANN"].influence_score is not None
@@ -73,3 +73,17 @@ def test_household_network(spark):
     got = sorted(((r.referrer, r.surname, r.network_size) for r in R.household_network(rows).collect()), key=str)
     want = [("ANN", "Smith", 2), ("ANN", "Smith", 2), ("ANN", "Smith", 2), ("ANN", "Jr", 1), ("ANN", None, 0), ("BOB", "Lee", 1)]
     assert got == sorted(want, key=str)
+
+
+def test_a_busy_referrer_is_counted_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(R, "PIECE", 7)
+    # Made-up log in which one referrer entered most referrals on one day.
+    rows = [("1000", "BUSY", dt.date(2025, 1, 1), "Li Wu", "h")] * 100 + [("1000", "BUSY", dt.date(2025, 3, 1), "Li Wu", "g"), ("1000", "ANN", None, "", None)]
+    cleaned = spark.createDataFrame([(*r, "OTHER") for r in rows], "client_id string, referrer string, issue_date date, holder string, new_account string, channel string")
+    gaps = R.referral_gaps(cleaned)
+    assert sorted((tuple(r) for r in gaps.collect()), key=str) == brute_gaps(cleaned.collect())
+    assert len({r["task"] for r in gaps.selectExpr("spark_partition_id() task").collect()}) > 4
+    scores = {r.referrer: (r.bursts, r.avg_gap) for r in R.referrer_scores(cleaned, R.referral_days(cleaned)).collect()}
+    assert scores == {"BUSY": (99, 59 / 100), "ANN": (0, None)}
+    networks = [(r.referrer, r.network_size) for r in R.household_network(cleaned).collect()]
+    assert sorted(networks) == [("ANN", 0)] + [("BUSY", 2)] * 101
