@@ -100,6 +100,12 @@ def month_start(c) -> Column:
     return F.trunc(_col(c), "month")
 
 
+def months_until(last, count: int) -> Column:
+    """First days of the ``count`` months that end with the month of a date, in order."""
+    end = month_start(last)
+    return F.sequence(F.add_months(end, 1 - count), end, F.expr("INTERVAL 1 MONTH"))
+
+
 def year_month_start(c) -> Column:
     """First day of a ``YYYY-MM`` month text; null when it does not parse."""
     return F.try_to_date(F.concat(strip(c), F.lit("-01")), "yyyy-MM-dd")

@@ -22,6 +22,7 @@ from cardwise.operators import accounts as AC
 from cardwise.operators import attribution as A
 from cardwise.operators import populations as P
 from cardwise.operators import referrals as R
+from cardwise.operators import versions as V
 from cardwise.operators.populations import Portfolio
 from cardwise.plans import activity, channel, cohort, executive, health, persona, summary
 from cardwise.plans.attribution import build_attribution
@@ -71,6 +72,49 @@ def account_load_run(spark: SparkSession, base: str, out: str | None = None) ->
     return write_table(P.populations(pf.accounts), os.path.join(out, "populations"))
 
 
+def merged_list_versions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge the lists anew after each delivery, keep every version, and show what each changed.
+
+    Below the output folder, ``lists`` holds the keys of every version (partitioned by
+    institution, month and version), ``lists_csv`` a copy for spreadsheets and ``arrivals`` the
+    deliveries behind them. A later run only adds versions for files that arrived since; those
+    already stored stay as they are.
+    """
+    out = storage.job_dir(spark, "list_versions", base, out)
+    lists, log = os.path.join(out, "lists"), os.path.join(out, "arrivals")
+    known = storage.stash(spark.read.parquet(log), "arrivals") if storage.exists(spark, log) else None
+    t = Tables(spark, base)
+    states = storage.stash(V.arrivals(cat.delivery_catalog(t.deliveries), t.deliveries, known), "states")
+    new = states if known is None else states.join(known.select("file_id"), "file_id", "left_anti")
+    used = new.select(F.explode(F.array("ref_file", "dm_file")).alias("file_id")).where("file_id IS NOT NULL").distinct()
+    files = states.select("file_id", *V.LIST, "kind").join(used, "file_id", "left_semi")
+    merged = storage.stash(V.merged_states(new, A.list_keys(t.list_rows, files)), "merged_states")
+    stored = [] if known is None else [known.where("version IS NOT NULL").select(*V.LIST, "position")]
+    filled = functools.reduce(DataFrame.unionByName, stored, merged.select(*V.LIST, "position"))
+    versions = storage.stash(V.numbered(states, filled), "versions")
+    keys = merged.join(versions.select(*V.LIST, "position", "version"), [*V.LIST, "position"]).select(*V.LIST, "version", "acct_hash", "source", "raw_key")
+    part = (*V.LIST, "version")
+    write_table(keys, lists, part)
+    keys.hint("rebalance", *part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy(*part).csv(os.path.join(out, "lists_csv"))
+    arrived = versions if known is None else versions.join(known.select("file_id"), "file_id", "left_anti")
+    arrived.select("file_id", *V.LIST, "position", "version").write.mode("append").parquet(log)  # last, so that a stopped run starts over
+    return V.changes(versions, merged_lists(spark, out))
+
+
+def merged_lists(spark: SparkSession, out: str, version: int | None = None) -> DataFrame:
+    """Stored merged lists of ``merged_list_versions``: all versions, or the given one of every institution and month."""
+    schema = "acct_hash string, source string, raw_key string, client_id string, month string, version int"
+    found = spark.read.schema(schema).parquet(os.path.join(out, "lists"))
+    return found if version is None else found.where(F.col("version") == version)
+
+
+def current_merged_lists(spark: SparkSession, out: str) -> DataFrame:
+    """The newest stored version of every merged list: client_id, month, version, acct_hash, source, raw_key."""
+    log = spark.read.parquet(os.path.join(out, "arrivals"))
+    newest = log.groupBy(*V.LIST).agg(F.max("version").alias("version"))
+    return merged_lists(spark, out).join(newest, [*V.LIST, "version"], "left_semi").select(*V.LIST, "version", "acct_hash", "source", "raw_key")
+
+
 def append_monthly_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Monthly attribution job over every institution, from the tables as they are now.
 
@@ -271,6 +315,7 @@ def report_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 QUERIES = (
+    "merged_list_versions",
     "account_load_run",
     "append_monthly_run",
     "referral_scoring_run",

@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwise.plans import activity, attribution, channel, cohort, executive, health, insight, jobs, loading, persona, referrals, summary, unread
+from cardwise.plans import activity, attribution, channel, cohort, executive, health, history, insight, jobs, loading, persona, referrals, summary, unread
 
-MODULES = (loading, summary, channel, activity, cohort, persona, executive, health, attribution, referrals, insight, jobs, unread)
+MODULES = (loading, summary, channel, activity, cohort, persona, executive, health, attribution, referrals, insight, history, jobs, unread)
 
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

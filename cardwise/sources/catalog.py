@@ -40,6 +40,11 @@ def file_client(file_name: str) -> F.Column:
     return F.when(lead.rlike(r"^[0-9]{4}$"), lead)
 
 
+def file_month(file_name: str) -> F.Column:
+    """Month of a file: the first ``YYYY.MM`` in its name, or null."""
+    return C.blank_to_null(F.regexp_extract(file_name, r"([0-9]{4}\.[0-9]{2})", 1))
+
+
 def delivery_catalog(deliveries: DataFrame) -> DataFrame:
     """One row per delivered file: ``file_id, client_id, kind, month, is_latest``.
 
@@ -51,7 +56,7 @@ def delivery_catalog(deliveries: DataFrame) -> DataFrame:
         "file_id",
         file_client("file_name").alias("client_id"),
         file_kind("file_name").alias("kind"),
-        C.blank_to_null(F.regexp_extract("file_name", r"([0-9]{4}\.[0-9]{2})", 1)).alias("month"),
+        file_month("file_name").alias("month"),
         "modified_at",
     )
     w = Window.partitionBy("client_id", "kind", "month").orderBy(

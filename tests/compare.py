@@ -12,6 +12,7 @@ import duckdb
 
 TABLES = (
     "deliveries",
+    "raw_files",
     "dump_rows",
     "dump_activity",
     "list_rows",
