@@ -102,7 +102,7 @@ def prepare(data: AccountData, params: DataFrame, as_of: _dt.date = config.DEFAU
     codes), so it is broadcast to the account rows.
     """
     per_client = client_table(data, params)
-    acc = data.accounts.drop("total_swipes", "total_spend", "active")
+    acc = data.accounts.drop("total_swipes", "total_spend", "active", "file_window")
     df = acc.join(F.broadcast(per_client), "client_id", "inner")
     cut = F.col("data_start_date")
     df = df.filter(F.col("date_opened").isNull() | cut.isNull() | (F.col("date_opened") >= cut))

@@ -45,10 +45,15 @@ def loaded_accounts(spark: SparkSession, base: str) -> AccountData:
 
 
 def portfolio(spark: SparkSession, base: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> Portfolio:
-    """Prepared accounts and institutions for the portfolio reports, stored once per session."""
+    """Prepared accounts and institutions for the portfolio reports, stored once per session.
+
+    Starts from the cleaned accounts where the session has stored them; otherwise cleaning and
+    preparing are one pass, which stores the accounts only once.
+    """
 
     def build() -> Portfolio:
-        pf = prepare(loaded_accounts(spark, base), parameters(spark, base), as_of)
+        data = storage.recall(spark, ("accounts", base)) or account_data(spark, base)
+        pf = prepare(data, parameters(spark, base), as_of)
         return Portfolio(storage.stash(pf.accounts, "portfolio"), storage.stash(pf.clients, "clients"))
 
     return storage.remember(spark, ("portfolio", base, as_of), build)

@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cardwise.operators import accounts as A
+from cardwise.plans import inputs
 from cardwise.sources import storage
 
 CELLS = "file_id long, line_no int, client_id string, month string, swipes string, spend string"
@@ -61,3 +62,12 @@ def test_cells_are_read_once_and_gathered_before_the_shuffle(spark):
     gathered = plan(A.activity_maps(cells(spark), storage.stash(A.file_months(cells(spark), files), "months")))
     moved = [m.start() for m in re.finditer(r"Exchange hashpartitioning\(file_id#\d+L, line_no", gathered)]
     assert len(moved) == 1 and moved[0] < gathered.index("partial_collect_set")
+
+
+def test_reports_store_the_accounts_once(spark, data_root, monkeypatch):
+    stored = []
+    stash = storage.stash
+    monkeypatch.setattr(storage, "stash", lambda df, name, *a: stored.append(name) or stash(df, name, *a))
+    inputs.forget(spark)
+    inputs.portfolio(spark, os.path.join(data_root, "sf0.001"))
+    assert "portfolio" in stored and "accounts" not in stored
