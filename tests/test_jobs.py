@@ -91,3 +91,15 @@ def test_statistics_cover_only_the_dumps_of_their_run(spark, data_root):
     assert all(second[c].dump_rows == first[c].dump_rows for c in second)
     again = spark.read.schema(HISTORY).parquet(os.path.join(out, "merge_history")).where("client_id = '1001'")
     assert rows(again.select(*HISTORY_COLUMNS)) == kept
+
+
+def test_a_report_of_the_pack_is_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(x):
+        seen.add(1)
+        return x
+
+    report = spark.range(5).groupBy(F.udf(look, "long")("id").alias("n")).count()
+    assert jobs._store_report("r", report, tempfile.mkdtemp(prefix="pack-"))[1:3] == (5, True)
+    assert seen.value == 5
