@@ -48,6 +48,11 @@ def test_activity_maps_and_windows(spark):
     assert {r.month for r in A.file_windows(months).collect()} == {jan, feb}
 
 
+def test_month_tags_are_parsed_after_they_are_gathered(spark):
+    text = plan(A.file_months(cells(spark), spark.createDataFrame([(1,)], "file_id long")))
+    assert "initcap" in text and "Aggregate" not in text[text.index("initcap") :]
+
+
 def test_cells_are_read_once_and_gathered_before_the_shuffle(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="t-", dir="/tmp"), "cells")
     cells(spark).write.parquet(folder)
