@@ -14,9 +14,9 @@ edited apart are often close to their common original alone, so the document of
 the most likely links is noted, and in a second deal the best of those go to every chunk. Most of
 a group of near copies is then one component after work that grows with its size, not with its
 square. What that leaves apart is settled exactly: in every band bucket whose documents lie in several components,
-the signatures of documents outside the largest one are compared with all others. Of the pairs
-that survive, the best one between any two components is verified first; the others only where
-the components are then still apart.
+the signatures of documents outside the largest one are compared with all others. The pairs that
+survive are verified where they are found, the most similar first, and only while their components
+are still apart.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ CHUNK_BYTES = 1 << 22
 BRIDGES = 8
 #: Signatures on either side of one comparison of a band bucket.
 SIDE = 1024
+#: Most bytes of shingle hashes on either side, on average.
+SIDE_BYTES = 1 << 24
 #: Sides of that comparison: documents outside the bucket's main component against all documents.
 ANY_OF_MAIN, ANY, OTHER = 0, 1, 2
 
@@ -214,14 +216,37 @@ def _chunk_links(found: DataFrame, percent: int) -> DataFrame:
     return first.unionAll(second).where("a IS NOT NULL").select("a", "b")
 
 
-def _open_pairs(large: DataFrame, places: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents that may be alike although their components are apart so far.
+def _open_survivors(own: list[tuple], needed: list[int]) -> tuple[np.ndarray, ...]:
+    """Pairs of rows of one block that may be alike although their components are apart, and their matches.
 
-    ``places`` holds doc_id, band and part, the component of the document. Only band buckets
-    with several parts are looked at, and only signatures move. A pair that shares several
-    bands is returned for the first of them alone. Returns a, b, part_a, part_b and matches.
+    The rows are (band, row, col, side, doc_id, part, signature and bands, ...). A pair that
+    shares several bands is returned for the first of them alone.
+    """
+    band, _, _, sides, ids, parts, packed, *_ = zip(*own)
+    sides, ids, parts = np.array(sides), np.array(ids), np.array(parts)
+    signatures = np.stack([np.frombuffer(s, np.uint16, BANDS * ROWS) for s in packed])
+    keys = np.stack([np.frombuffer(s, np.int64, BANDS, 2 * BANDS * ROWS) for s in packed])
+    any_, others, found = np.flatnonzero(sides != OTHER), np.flatnonzero(sides == OTHER), [(np.zeros(0, int),) * 3]
+    for start in range(0, len(others), 128):
+        a, b = (x.ravel() for x in np.meshgrid(others[start : start + 128], any_, indexing="ij"))
+        apart = (parts[a] != parts[b]) & ((sides[b] == ANY_OF_MAIN) | (ids[a] < ids[b]))
+        a, b, matches = _survivors(signatures, signatures, a[apart], b[apart], needed)
+        first = keys[a, (keys[a] == keys[b]).argmax(1)] == band[0]
+        found.append((a[first], b[first], matches[first]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _open_links(large: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Links between components that are apart so far although documents of both are alike. Stored.
+
+    ``places`` holds doc_id, band, part, the component of the document, and n_shingles. Only band
+    buckets with several parts are looked at, in blocks of bounded size. A first pass moves
+    signatures and notes which documents of a block have a likely partner there; a second one brings
+    the full sets of those and verifies their pairs on the spot. Pairs are never stored, since their
+    number may grow with the square of a group; only how the parts of a block hang together is.
     """
     needed = least_matches(percent)
+    block = ["band", "row", "col"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,74 +255,42 @@ def _open_pairs(large: DataFrame, places: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short, pa.binary())], names=["doc_id", "signature"])
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own in _grouped(batches, 3):
-            band, _, _, sides, ids, parts, packed = zip(*own)
-            signatures = np.stack([np.frombuffer(s, np.uint16, BANDS * ROWS) for s in packed])
-            keys = np.stack([np.frombuffer(s, np.int64, BANDS, 2 * BANDS * ROWS) for s in packed])
-            ids, parts, sides = np.array(ids), np.array(parts), np.array(sides)
-            any_, others = np.flatnonzero(sides != OTHER), np.flatnonzero(sides == OTHER)
-            for start in range(0, len(others), 128):
-                a, b = (x.ravel() for x in np.meshgrid(others[start : start + 128], any_, indexing="ij"))
-                apart = (parts[a] != parts[b]) & ((sides[b] == ANY_OF_MAIN) | (ids[a] < ids[b]))
-                a, b, matches = _survivors(signatures, signatures, a[apart], b[apart], needed)
-                first = keys[a, (keys[a] == keys[b]).argmax(1)] == band[0]
-                a, b, matches = a[first], b[first], matches[first]
-                flip = ids[a] > ids[b]
-                a, b = np.where(flip, b, a), np.where(flip, a, b)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[a], ids[b], parts[a], parts[b], matches)], names=["a", "b", "part_a", "part_b", "matches"])
-
-    counts = places.groupBy("band", "part").agg(F.count("*").alias("n"))
-    buckets = counts.groupBy("band").agg(F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("others"), F.max_by("part", F.struct("n", "part")).alias("main"))
-    side = lambda count: F.ceil(F.col(count) / SIDE)
-    all_of = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    signed = large.select("doc_id", "shingles").mapInArrow(sign, "doc_id long, signature binary")
-    found = places.join(buckets.where("others > 0"), "band").join(signed, "doc_id").withColumns({"rows": side("size"), "cols": side("others")})
-    found = storage.stash(found, "open_bands")
-    as_any = found.withColumn("row", F.pmod(F.xxhash64("doc_id"), F.col("rows"))).withColumn("col", all_of("cols")).withColumn("side", F.when(F.col("part") == F.col("main"), ANY_OF_MAIN).otherwise(ANY))
-    as_other = found.where("part != main").withColumn("row", all_of("rows")).withColumn("col", F.pmod(F.xxhash64("doc_id"), F.col("cols"))).withColumn("side", F.lit(OTHER))
-    placed = as_any.unionByName(as_other).select("band", "row", "col", "side", "doc_id", "part", "signature")
-    pairs = _together(placed, ["band", "row", "col"]).mapInArrow(screen, "a long, b long, part_a long, part_b long, matches long")
-    return storage.stash(pairs, "open_pairs")
-
+        for own in map(list, _grouped(batches, 3)):
+            a, b, _ = _open_survivors(own, needed)
+            rows = [own[i][:5] for i in np.union1d(a, b).tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ((),) * 5)], names=[*block, "side", "doc_id"])
 
-def _verified(pairs: DataFrame, large: DataFrame, percent: int) -> DataFrame:
-    """Links between the parts of those pairs whose full shingle sets reach the threshold.
-
-    Documents are dealt to blocks of about ``CHUNK_BYTES``, and a task verifies the pairs
-    between two blocks, so a set moves once for every block that holds a partner.
-    """
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own in _grouped(batches, 2):
-            sets, forest = {}, _Forest()
-            for _, _, _, a, b, part_a, part_b, shingles in own:
-                if shingles is not None:
-                    sets[a] = np.frombuffer(shingles, np.uint64)
-                elif forest.root(part_a) != forest.root(part_b) and _alike(sets[a], sets[b], percent):
-                    forest.join(part_a, part_b)
+        for own in map(list, _grouped(batches, 3)):
+            sets, parts, forest = [np.frombuffer(row[7], np.uint64) for row in own], [row[5] for row in own], _Forest()
+            a, b, matches = _open_survivors(own, needed)
+            for i in np.argsort(-matches, kind="stable").tolist():
+                x, y = int(a[i]), int(b[i])
+                if forest.root(parts[x]) != forest.root(parts[y]) and _alike(sets[x], sets[y], percent):
+                    forest.join(parts[x], parts[y])
             yield _as_links(forest.links())
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    size = large.join(ids, "doc_id", "left_semi").agg(F.sum(F.length("shingles"))).first()[0] or 0
-    block = lambda side: F.pmod(F.xxhash64(side), F.lit(size // CHUNK_BYTES + 1))
-    placed = pairs.select(block("a").alias("row"), block("b").alias("col"), (-F.col("matches")).alias("place"), "a", "b", "part_a", "part_b")
-    needed = placed.select("row", "col", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = large.join(needed, "doc_id").select("row", "col", F.lit(-BANDS * ROWS - 1).cast("long").alias("place"), F.col("doc_id").alias("a"), "shingles")
-    rows = sets.unionByName(placed, allowMissingColumns=True).select("row", "col", "place", "a", "b", "part_a", "part_b", "shingles")
-    return _together(rows, ["row", "col"], "place").mapInArrow(verify, "a long, b long")
+    counts = places.groupBy("band", "part").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("hashes"))
+    main = F.struct("n", "part")
+    sums = [F.sum("n").alias("size"), F.sum("hashes").alias("hashes"), (F.sum("n") - F.max("n")).alias("others"), (F.sum("hashes") - F.max_by("hashes", main)).alias("other_hashes")]
+    buckets = counts.groupBy("band").agg(*sums, F.max_by("part", main).alias("main"))
+    side = lambda count, hashes: F.ceil(F.greatest(F.col(count) / SIDE, F.col(hashes) * 8 / SIDE_BYTES))
+    all_of = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    signed = large.select("doc_id", "shingles").mapInArrow(sign, "doc_id long, signature binary")
+    found = places.drop("n_shingles").join(buckets.where("others > 0"), "band").join(signed, "doc_id")
+    found = storage.stash(found.withColumns({"rows": side("size", "hashes"), "cols": side("others", "other_hashes")}), "open_bands")
+    as_any = found.withColumn("row", F.pmod(F.xxhash64("doc_id"), F.col("rows"))).withColumn("col", all_of("cols")).withColumn("side", F.when(F.col("part") == F.col("main"), ANY_OF_MAIN).otherwise(ANY))
+    as_other = found.where("part != main").withColumn("row", all_of("rows")).withColumn("col", F.pmod(F.xxhash64("doc_id"), F.col("cols"))).withColumn("side", F.lit(OTHER))
+    placed = as_any.unionByName(as_other).select(*block, "side", "doc_id", "part", "signature")
+    likely = storage.stash(_together(placed, block).mapInArrow(screen, "band long, row long, col long, side long, doc_id long"), "open_documents")
+    whole = placed.join(likely, [*block, "side", "doc_id"], "left_semi").join(large, "doc_id").select(*placed.columns, "shingles")
+    return storage.stash(_together(whole, block).mapInArrow(verify, "a long, b long"), "open_links")
 
 
 def _joined(links: DataFrame, large: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """Components of all documents once what the chunks of large groups left apart is settled."""
-    pairs = _open_pairs(large, places, percent)
-    if pairs.isEmpty():
-        return links
-    best = pairs.groupBy(F.least("part_a", "part_b"), F.greatest("part_a", "part_b")).agg(F.max_by(F.struct(*pairs.columns), F.struct("matches", "a", "b")).alias("best"))
-    links = components(links.toDF("a", "b").union(_verified(storage.stash(best.select("best.*"), "best_pairs"), large, percent)))
-    now = lambda side: links.select(F.col("id").alias(f"part_{side}"), F.col("component").alias(f"now_{side}"))
-    left = pairs.join(now("a"), "part_a", "left").join(now("b"), "part_b", "left")
-    left = left.select("a", "b", F.coalesce("now_a", "part_a").alias("part_a"), F.coalesce("now_b", "part_b").alias("part_b"), "matches")
-    left = storage.stash(left.where("part_a != part_b"), "open_pairs")
-    return links if left.isEmpty() else components(links.toDF("a", "b").union(_verified(left, large, percent)))
+    found = _open_links(large, places, percent)
+    return links if found.isEmpty() else components(links.toDF("a", "b").union(found))
 
 
 def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -318,15 +311,15 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
     groups = storage.stash(groups.join(sets.select(F.col("doc_id").alias("id"), "n_shingles"), "id"), "groups")
     chunks = F.ceil(F.greatest(F.count("*") / CHUNK, F.sum("n_shingles") * 8 / CHUNK_BYTES)).alias("chunks")
     sizes = storage.stash(groups.groupBy("component").agg(F.count("*").alias("size"), chunks), "sizes")
-    members = groups.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("group"), "size", "chunks")
+    members = groups.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("group"), "size", "chunks", "n_shingles")
     members = storage.stash(members, "members")
     found = docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "group", "size", "chunks", "text")
     found = storage.stash(_with_shingles(found), "shingles")
     linked = components(_chunk_links(found, percent))
     large = found.where("chunks > 1").select("doc_id", "shingles")
-    parts = members.where("chunks > 1").select("doc_id").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    parts = storage.stash(parts.select("doc_id", F.coalesce("component", "doc_id").alias("part")), "parts")
-    places = bands.join(parts, "doc_id").select("doc_id", "band", "part")
+    parts = members.where("chunks > 1").select("doc_id", "n_shingles").join(linked.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    parts = storage.stash(parts.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")), "parts")
+    places = bands.join(parts, "doc_id").select("doc_id", "band", "part", "n_shingles")
     linked = _joined(linked, large, places, percent)
     linked = linked.select(F.col("id").alias("first_id"), "component")
     known = classes.join(linked, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component"))

@@ -199,6 +199,18 @@ def test_groups_that_share_bands_without_being_alike(spark, monkeypatch):
     assert found == dict(enumerate(group)) and len(set(group)) > 10 and max(map(group.count, group)) > 10
 
 
+def test_pairs_just_under_the_threshold_are_not_stored(spark, monkeypatch):
+    """Two texts of one origin that differ in one passage: what is stored grows with the texts, not their pairs."""
+    stored, stash, count = [], near_duplicates.storage.stash, 200
+    monkeypatch.setattr(near_duplicates.storage, "stash", lambda df, name, *a: stored.append(stash(df, name, *a)) or stored[-1])
+    base = sentences(15, 1, 304)[0].split()
+    texts = [" ".join([*base[:100], *own.split(), *base[123:]]) for own in sentences(16, count, 23)]
+    docs = spark.createDataFrame([*enumerate(texts), (count, texts[7] + " more")], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, 85).collect()}
+    assert found == {i: i for i in range(count)} | {count: 7}
+    assert max(df.count() for df in stored) <= 2 * near_duplicates.BANDS * (count + 1) < count * (count - 1) // 2
+
+
 def test_shingles_do_not_depend_on_slices():
     texts = [*ODD_TEXTS, *sentences(3, 50), "long " * 100_000]
     together = list(Shingler()(pa.array(texts)))
