@@ -64,6 +64,7 @@ def test_cells_are_read_once_and_gathered_before_the_shuffle(spark):
     labels = spark.createDataFrame([], "client_id string, field string, code string, label string")
     text = plan(A.load_accounts(files, rows, spark.read.parquet(folder), labels).accounts)
     assert text.count(f"{folder}]") == 1
+    assert "initcap" not in text  # the month tags of cells are not parsed again
     gathered = plan(A.activity_maps(cells(spark), storage.stash(A.file_months(cells(spark), files), "months")))
     moved = [m.start() for m in re.finditer(r"Exchange hashpartitioning\(file_id#\d+L, line_no", gathered)]
     assert len(moved) == 1 and moved[0] < gathered.index("partial_collect_set")
@@ -72,7 +73,23 @@ def test_cells_are_read_once_and_gathered_before_the_shuffle(spark):
 def test_reports_store_the_accounts_once(spark, data_root, monkeypatch):
     stored = []
     stash = storage.stash
-    monkeypatch.setattr(storage, "stash", lambda df, name, *a: stored.append(name) or stash(df, name, *a))
+    monkeypatch.setattr(storage, "stash", lambda df, name, *a, **k: stored.append(name) or stash(df, name, *a, **k))
     inputs.forget(spark)
     inputs.portfolio(spark, os.path.join(data_root, "sf0.001"))
     assert "portfolio" in stored and "accounts" not in stored
+
+
+def test_lines_are_sorted_once_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 2, "a"), (2, 1, "a")], "file_id long, line_no int, acct_number string")
+    got = A.current_rows(rows, spark.createDataFrame([(1,)], "file_id long"))
+    assert len(re.findall(r"Sort \[file_id#\d+L[^\]]*line_no", plan(got))) == 1
+    assert sorted(map(tuple, got.collect())) == [(1, 1, "a"), (1, 2, "a")]
+
+
+def test_totals_over_the_window_and_over_other_months(spark):
+    jan, feb, mar = (dt.date(2025, m, 1) for m in (1, 2, 3))
+    activity = {jan: (2, Decimal("1.50")), feb: (3, Decimal("2.25"))}
+    rows = [(activity, [jan, feb]), (activity, [feb, mar]), (activity, []), ({}, [jan])]
+    df = spark.createDataFrame(rows, f"activity {A.ACTIVITY_TYPE}, months array<date>")
+    got = df.select(A.swipes_over(F.col("months")), A.spend_over(F.col("months"))).collect()
+    assert list(map(tuple, got)) == [(5, Decimal("3.75")), (3, Decimal("2.25")), (0, Decimal("0.00")), (0, Decimal("0.00"))]
