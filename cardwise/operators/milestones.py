@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise import config
+from cardwise.operators.populations import in_cohort
 
 
 def milestone_month(offset: int) -> Column:
@@ -56,7 +57,7 @@ def persona_accounts(accounts: DataFrame) -> DataFrame:
     """PERSONA population: COHORT accounts whose M3 is observable, with ``persona``,
     ``m1_swipes`` (read even when M1 is not observable) and ``m3_swipes``.
     """
-    coh = accounts.filter(F.col("p_cohort"))
+    coh = accounts.filter(in_cohort())
     coh = coh.withColumns({"obs_m3": observable(2)}).filter(F.col("obs_m3"))
     coh = coh.withColumns(
         {"m1_swipes": swipes_in(milestone_month(0)), "m3_swipes": swipes_in(milestone_month(2))}

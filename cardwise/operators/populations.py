@@ -10,7 +10,8 @@ Every report works on one of a few populations of an institution's accounts:
 
 ``prepare`` attaches the parameters and window of each institution to its account rows
 (a broadcast join of one row per institution) and derives population flags and window
-activity totals as plain columns, so a report is a filter plus one aggregation.
+activity totals as plain columns, so a report is a filter plus one aggregation. The filters
+name ``p_ics`` too, since stored accounts are parted by it and the others then stay unread.
 """
 
 from __future__ import annotations
@@ -138,6 +139,7 @@ def prepare(data: AccountData, params: DataFrame, as_of: _dt.date = config.DEFAU
             "age_days": F.coalesce(F.datediff(F.lit(as_of), F.col("date_opened")), F.lit(0)),
         }
     )
+    accounts = accounts.drop("open_codes", "closed_codes", "cohort_start")  # no longer needed, and long
     clients = per_client.join(data.file_windows.select("client_id"), "client_id", "left_semi").withColumn(
         "as_of", F.lit(as_of)
     )
@@ -168,14 +170,19 @@ def in_ics() -> Column:
 
 def in_open() -> Column:
     """Row belongs to OPEN (programme accounts with an open status)."""
-    return F.col("p_open")
+    return F.col("p_ics") & F.col("p_open")
 
 
 def in_debit() -> Column:
     """Row belongs to DEBIT (open programme accounts with a debit card)."""
-    return F.col("p_debit")
+    return F.col("p_ics") & F.col("p_debit")
 
 
 def in_closed() -> Column:
     """Row belongs to CLOSED (programme accounts with a closed status)."""
-    return F.col("p_closed")
+    return F.col("p_ics") & F.col("p_closed")
+
+
+def in_cohort() -> Column:
+    """Row belongs to COHORT (DEBIT accounts opened since the cohort start)."""
+    return F.col("p_ics") & F.col("p_cohort")

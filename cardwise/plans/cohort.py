@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwise import config
 from cardwise.functions.numeric import pct, ratio
 from cardwise.operators import milestones as M
-from cardwise.operators.populations import Portfolio
+from cardwise.operators.populations import Portfolio, in_cohort
 from cardwise.operators.summaries import CLIENT, share, with_total_row
 from cardwise.plans.inputs import portfolio_report
 
@@ -16,7 +16,7 @@ KS = [name.lower() for name, _ in config.MILESTONES]
 
 
 def _cohort(pf: Portfolio) -> DataFrame:
-    return M.with_milestones(pf.accounts.filter(F.col("p_cohort")))
+    return M.with_milestones(pf.accounts.filter(in_cohort()))
 
 
 def _cohort_groups(pf: Portfolio, with_amounts: bool, keys: tuple[str, ...] = (CLIENT, "open_month")) -> DataFrame:
@@ -80,7 +80,7 @@ def cohort_milestones(pf: Portfolio) -> DataFrame:
 @portfolio_report
 def cohort_heatmap(pf: Portfolio) -> DataFrame:
     """Swipes of each opening-month cohort in each window month."""
-    rows = pf.accounts.filter(F.col("p_cohort")).select(
+    rows = pf.accounts.filter(in_cohort()).select(
         CLIENT, "open_month", "activity", F.explode("window").alias("month")
     )
     g = rows.groupBy(CLIENT, "open_month", "month").agg(F.sum(M.swipes_in(F.col("month"))).alias("s"))
@@ -152,7 +152,7 @@ def activation_personas(pf: Portfolio) -> DataFrame:
 def branch_activation(pf: Portfolio) -> DataFrame:
     """Cohort accounts by branch with whole-window activation."""
     g = (
-        pf.accounts.filter(F.col("p_cohort"))
+        pf.accounts.filter(in_cohort())
         .groupBy(CLIENT, "branch")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("cohort_size"),

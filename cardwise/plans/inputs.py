@@ -48,13 +48,14 @@ def portfolio(spark: SparkSession, base: str, as_of: _dt.date = config.DEFAULT_A
     """Prepared accounts and institutions for the portfolio reports, stored once per session.
 
     Starts from the cleaned accounts where the session has stored them; otherwise cleaning and
-    preparing are one pass, which stores the accounts only once.
+    preparing are one pass, which stores the accounts only once. Most reports are about programme
+    accounts alone, so these are stored apart from the others.
     """
 
     def build() -> Portfolio:
         data = storage.recall(spark, ("accounts", base)) or account_data(spark, base)
         pf = prepare(data, parameters(spark, base), as_of)
-        return Portfolio(storage.stash(pf.accounts, "portfolio"), storage.stash(pf.clients, "clients"))
+        return Portfolio(storage.stash(pf.accounts, "portfolio", partition_by="p_ics"), storage.stash(pf.clients, "clients"))
 
     return storage.remember(spark, ("portfolio", base, as_of), build)
 

@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cardwise.operators import accounts as A
+from cardwise.operators import populations as P
 from cardwise.plans import inputs
 from cardwise.sources import storage
 
@@ -93,3 +94,9 @@ def test_totals_over_the_window_and_over_other_months(spark):
     df = spark.createDataFrame(rows, f"activity {A.ACTIVITY_TYPE}, months array<date>")
     got = df.select(A.swipes_over(F.col("months")), A.spend_over(F.col("months"))).collect()
     assert list(map(tuple, got)) == [(5, Decimal("3.75")), (3, Decimal("2.25")), (0, Decimal("0.00")), (0, Decimal("0.00"))]
+
+
+def test_reports_on_programme_accounts_leave_the_others_unread(spark, data_root):
+    pf = inputs.portfolio(spark, os.path.join(data_root, "sf0.001"))
+    for flag in (P.in_ics(), P.in_open(), P.in_debit(), P.in_closed(), P.in_cohort()):
+        assert re.search(r"PartitionFilters: \[[^\]]*p_ics", plan(pf.accounts.filter(flag).select("client_id")))
