@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwise.operators import attribution as A
 from cardwise.plans import attribution, jobs, loading
+from cardwise.sources import storage
 from cardwise.sources.tables import Tables
 
 
@@ -103,3 +104,16 @@ def test_a_report_of_the_pack_is_worked_out_once(spark):
     report = spark.range(5).groupBy(F.udf(look, "long")("id").alias("n")).count()
     assert jobs._store_report("r", report, tempfile.mkdtemp(prefix="pack-"))[1:3] == (5, True)
     assert seen.value == 5
+
+
+def test_account_load_writes_accounts_once_and_returns_only_its_own(spark, data_root, monkeypatch):
+    out, stored = tempfile.mkdtemp(prefix="load-"), []
+    old = spark.createDataFrame([("0001", 7)], "client_id string, line_no int")
+    old.write.partitionBy("client_id").parquet(os.path.join(out, "accounts"))
+    stash = storage.stash
+    monkeypatch.setattr(storage, "stash", lambda df, name, *a, **k: stored.append(name) or stash(df, name, *a, **k))
+    base = os.path.join(data_root, "sf0.001")
+    accounts = jobs.load_accounts_store(spark, base, out).accounts
+    assert "accounts" not in stored
+    assert accounts.where("client_id = '0001'").isEmpty() and accounts.count() == loading.clean_accounts(spark, base).count()
+    assert spark.read.parquet(os.path.join(out, "accounts")).count() == accounts.count() + 1
